@@ -44,6 +44,35 @@ def quarantine_stream(log_stream: DataFrame, rules: SensorRules) -> DataFrame:
     return ingest.quarantine_rows(log_stream, rules)
 
 
+# Microseconds from 0001-01-01T00:00:00Z to the Unix epoch (719,162 whole days).
+EPOCH_SHIFT_MICROS = 62_135_596_800 * 1_000_000
+
+_UNIT_MICROS = {
+    "microsecond": 1,
+    "millisecond": 1_000,
+    "second": 1_000_000,
+    "minute": 60_000_000,
+    "hour": 3_600_000_000,
+    "day": 86_400_000_000,
+    "week": 7 * 86_400_000_000,
+}
+
+
+def duration_micros(text: str) -> int:
+    """``'5 minutes'`` -> 300000000; accepts one ``<count> <unit>`` pair."""
+    count, unit = text.strip().split()
+    unit = unit.lower().rstrip("s")
+    if unit not in _UNIT_MICROS:
+        raise ValueError(f"unsupported duration unit in {text!r}")
+    return int(count) * _UNIT_MICROS[unit]
+
+
+def watermark_shift_micros(window: str) -> int:
+    """The smallest whole number of windows covering year 1 to the Unix epoch."""
+    length = duration_micros(window)
+    return -(-EPOCH_SHIFT_MICROS // length) * length
+
+
 def window_statistics_stream(
     curated: DataFrame, watermark: str = DEFAULT_WATERMARK, window: str = DEFAULT_WINDOW
 ) -> DataFrame:
@@ -52,10 +81,20 @@ def window_statistics_stream(
     The watermark follows only curated readings, since it is declared after
     validation; rejected messages cannot move it.  Readings for a window that
     has already closed are dropped here but still reach the raw and curated zones.
+
+    A stream's first watermark is the Unix epoch, which would drop every
+    reading dated before 1970 in the first micro-batch.  Windows and the
+    watermark are therefore tracked on event time shifted by a whole number of
+    windows so that year 1 maps past the epoch; the shift keeps window
+    alignment and the order in which windows close, and is undone on output.
     """
+    shift = watermark_shift_micros(window)
+    shifted = curated.withColumn(
+        "_shifted_time", F.timestamp_micros(F.unix_micros("event_time") + F.lit(shift))
+    )
     agg = (
-        curated.withWatermark("event_time", watermark)
-        .groupBy(F.window("event_time", window).alias("w"), "sensor_type")
+        shifted.withWatermark("_shifted_time", watermark)
+        .groupBy(F.window("_shifted_time", window).alias("w"), "sensor_type")
         .agg(
             F.avg("value").alias("mean_value"),
             F.min("value").alias("min_value"),
@@ -64,18 +103,20 @@ def window_statistics_stream(
             F.count_if(F.col("is_anomaly")).alias("anomaly_count"),
         )
     )
+    start = F.timestamp_micros(F.unix_micros(F.col("w.start")) - F.lit(shift))
+    end = F.timestamp_micros(F.unix_micros(F.col("w.end")) - F.lit(shift))
     return agg.select(
         "mean_value",
         "min_value",
         "max_value",
         "observation_count",
         "anomaly_count",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
+        start.alias("window_start"),
+        end.alias("window_end"),
         F.lit(CONSUMPTION_USE_CASE).alias("use_case"),
         "sensor_type",
-        F.year(F.col("w.start")).alias("year"),
-        F.month(F.col("w.start")).alias("month"),
+        F.year(start).alias("year"),
+        F.month(start).alias("month"),
     ).select(*column_names(CONSUMPTION_SCHEMA))
 
 
