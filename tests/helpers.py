@@ -70,3 +70,10 @@ def assert_same_rows(spark_rows, columns, expected_rows, *, ordered=False, label
     for i, (g, e) in enumerate(zip(got, exp)):
         for c, gv, ev in zip(columns, g, e):
             assert values_equal(gv, ev), f"{label}: row {i} column {c}: {gv!r} != {ev!r}\n{g}\n{e}"
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan, as ``explain('formatted')`` prints it."""
+    jvm = df.sparkSession._jvm
+    mode = jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
