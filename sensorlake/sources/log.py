@@ -17,6 +17,33 @@ from sensorlake.sources.tables import stream_source_options
 
 DEFAULT_TOPIC = "sensor-events"
 
+# Logs up to this size are spread over the cluster's cores before parsing.
+SPREAD_LIMIT_BYTES = 2 * 1024**3
+# Aim for at least this many bytes per task when spreading a small log.
+SPREAD_TARGET_BYTES = 1024**2
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan (file sizes for a scan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a small input over the cluster's cores.
+
+    Parsing JSON is the costly step, and a log written as a few large row
+    groups scans as only a few tasks.  For inputs up to ``SPREAD_LIMIT_BYTES``
+    a round-robin repartition costs little and lets every core parse; larger
+    logs already split into many row groups and are left as they are, so no
+    full shuffle of the raw log ever happens at scale.
+    """
+    spark = df.sparkSession
+    size = estimated_bytes(df)
+    if size > SPREAD_LIMIT_BYTES:
+        return df
+    tasks = min(spark.sparkContext.defaultParallelism, max(1, size // SPREAD_TARGET_BYTES))
+    return df.repartition(tasks) if tasks > 1 else df
+
 
 @dataclass(frozen=True)
 class LogSource:
@@ -35,7 +62,7 @@ class LogSource:
         if self.kafka_options:
             reader = spark.read.format("kafka").options(**self.kafka_options)
             return reader.option("startingOffsets", "earliest").load().select(*LOG_SCHEMA.fieldNames())
-        return spark.read.schema(LOG_SCHEMA).parquet(self.path)
+        return spread_small_input(spark.read.schema(LOG_SCHEMA).parquet(self.path))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The log as an unbounded stream from its earliest offsets.

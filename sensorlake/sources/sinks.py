@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_partitioned(
@@ -13,15 +12,13 @@ def write_partitioned(
 ) -> None:
     """Write Snappy Parquet partitioned by ``partition_columns``.
 
-    Rows are first clustered by the partition columns so each task writes few,
-    large files per folder instead of one small file per folder it touches.
-    A salt bounded by the shuffle width lets one hot folder spread over many
-    tasks.  ``overwrite`` replaces the folder's contents.
+    A ``rebalance`` on the partition columns lets adaptive execution cluster
+    each folder's rows into few tasks, coalescing small folders and splitting
+    a hot folder (one busy sensor type or hour) into several files of the
+    advisory size, so neither tiny files nor one oversized task appear.
+    ``overwrite`` replaces the folder's contents.
     """
-    spark = df.sparkSession
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max(width // 8, 1)))
-    clustered = df.repartition(width, *[F.col(c) for c in partition_columns], salt)
+    clustered = df.hint("rebalance", *partition_columns)
     (
         clustered.write.mode(mode)
         .option("compression", "snappy")
