@@ -40,17 +40,17 @@ def attach_payload(df: DataFrame, text_column: str) -> DataFrame:
     """Add ``_payload`` (the parsed Variant) and ``_nan_patched`` to ``df``.
 
     ``_payload`` is null unless the text is valid UTF-8 holding one JSON value
-    with nothing but white space around it.  ``_nan_patched`` marks rows whose
-    text only parsed after NaN tokens were replaced by the stand-in.  The parse
-    runs once per row (see :mod:`sensorlake.functions.columns`).
+    with nothing but white space around it.  Text that fails to parse and
+    contains ``NaN`` is parsed again with the NaN tokens replaced by the
+    stand-in; ``_nan_patched`` marks the texts where a stand-in may appear.
+    The parse runs once per row (see :mod:`sensorlake.functions.columns`).
     """
     text = F.col(text_column)
-    first = with_evaluated(df, {"_first_parse": F.try_parse_json(text)})
-    needs_patch = F.col("_first_parse").isNull() & F.coalesce(text.contains("NaN"), F.lit(False))
+    has_nan = F.coalesce(text.contains("NaN"), F.lit(False))
     patched = F.try_parse_json(
         F.regexp_replace(text, NAN_TOKEN_PATTERN, "$1" + repr(NAN_STAND_IN))
     )
-    variant = F.when(needs_patch, patched).otherwise(F.col("_first_parse"))
+    variant = F.coalesce(F.try_parse_json(text), F.when(has_nan, patched))
     trimmed = F.trim(text, F.lit(JSON_WHITESPACE))
     # The Variant parser stops after the first value; anything after it is junk.
     whole = (
@@ -59,11 +59,7 @@ def attach_payload(df: DataFrame, text_column: str) -> DataFrame:
         | ~(trimmed.startswith("{") | trimmed.startswith("["))
     )
     valid = F.is_valid_utf8(text) & whole
-    return with_evaluated(
-        first,
-        {"_payload": F.when(valid, variant), "_nan_patched": needs_patch},
-        keep=df.columns,
-    )
+    return with_evaluated(df, {"_payload": F.when(valid, variant), "_nan_patched": has_nan})
 
 
 def is_object(variant: Column, text: Column) -> Column:

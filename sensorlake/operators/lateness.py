@@ -22,7 +22,11 @@ def watermark_late_rows(
     curated: DataFrame, delay: str = "2 minutes", window: str = "5 minutes"
 ) -> DataFrame:
     """Per sensor type: readings, late readings and the greatest arrival delay in seconds."""
-    rows = curated.select(
+    # The three narrow columns are read several times below; a reliable
+    # checkpoint (in spark.checkpoint.dir) keeps the payloads from being parsed
+    # more than once and cuts the lineage.
+    narrow = curated.select("sensor_type", "event_time", "ingestion_time").checkpoint(eager=True)
+    rows = narrow.select(
         "sensor_type",
         "event_time",
         "ingestion_time",

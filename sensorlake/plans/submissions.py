@@ -49,6 +49,27 @@ def append_segment(messages: DataFrame, segment: str, id_column: str) -> None:
     messages.select(id_column, *LOG_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(segment)
 
 
+# Producer settings for publishing: wait for all in-sync replicas, retry, keep
+# per-key order with one request in flight, 20 ms linger, 32 KiB batches.
+KAFKA_DELIVERY_OPTIONS = {
+    "kafka.acks": "all",
+    "kafka.retries": "5",
+    "kafka.max.in.flight.requests.per.connection": "1",
+    "kafka.linger.ms": "20",
+    "kafka.batch.size": "32768",
+}
+
+
+def publish_to_kafka(messages: DataFrame, kafka_options: dict[str, str]) -> None:
+    """Send messages (``key, value, topic, partition``) to Kafka through Spark's connector.
+
+    The broker assigns offsets; ``partition`` keeps each key on the partition
+    chosen for it.  ``kafka_options`` must hold ``kafka.bootstrap.servers``.
+    """
+    writer = messages.select("key", "value", "topic", "partition").write.format("kafka")
+    writer.options(**{**KAFKA_DELIVERY_OPTIONS, **kafka_options}).save()
+
+
 def publish_readings(spark: SparkSession, data_dir: str, log_folder: str | None = None) -> DataFrame:
     """Publish the outbox to the log and return the appended messages with their reading ids.
 

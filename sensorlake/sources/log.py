@@ -28,6 +28,16 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def path_bytes(spark: SparkSession, path: str) -> int | None:
+    """Bytes stored under ``path`` (a file or a folder), or None if it does not exist yet."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return None
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Round-robin a small input over the cluster's cores.
 
@@ -83,4 +93,13 @@ class LogSource:
         reader = spark.readStream.schema(LOG_SCHEMA).options(**options)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        return reader.parquet(folder)
+        stream = reader.parquet(folder)
+        # A small file log (one or few large row groups) would be parsed by one
+        # task per file; spread it like a small batch read.  Large logs keep
+        # the parallelism of their files.
+        size = path_bytes(spark, self.path)
+        if size is not None and size <= SPREAD_LIMIT_BYTES:
+            tasks = min(spark.sparkContext.defaultParallelism, max(1, size // SPREAD_TARGET_BYTES))
+            if tasks > 1:
+                stream = stream.repartition(tasks)
+        return stream
