@@ -48,7 +48,8 @@ def _media_type_ok(content_type):
 
 
 def checked_submissions(submissions: DataFrame, rules: SensorRules) -> DataFrame:
-    """Submissions with ``status``, ``error_code`` and the converted fields used downstream."""
+    """Submissions with ``status``, ``error_code``, ``error_message`` and the
+    converted fields used downstream."""
     staged = P.attach_payload(submissions, "body")
     v, np_ = F.col("_payload"), F.col("_nan_patched")
 
@@ -66,7 +67,11 @@ def checked_submissions(submissions: DataFrame, rules: SensorRules) -> DataFrame
         {
             "_not_json": v.isNull() | F.is_variant_null(v),
             "_obj": P.is_object(v, F.col("body")),
-            "_missing": sensor_v.isNull() | value_v.isNull() | source_v.isNull(),
+            "_missing_keys": F.array(
+                F.when(sensor_v.isNull(), F.lit("sensor")),
+                F.when(value_v.isNull(), F.lit("value")),
+                F.when(source_v.isNull(), F.lit("source")),
+            ),
             "_sensor": P.string_only_field(v, "sensor"),
             "_value": converted,
             "_source": P.string_only_field(v, "source"),
@@ -78,28 +83,42 @@ def checked_submissions(submissions: DataFrame, rules: SensorRules) -> DataFrame
         keep=submissions.columns,
     )
     sensor, value = F.col("_sensor"), F.col("_value")
-    bad = F.lit(400), F.lit("bad_request")
+
+    def bad(message):
+        return F.struct(F.lit(400), F.lit("bad_request"), message)
+
+    def unprocessable(code, message):
+        return F.struct(F.lit(422), F.lit(code), message)
+
+    missing = F.array_join(F.array_sort(F.array_compact(F.col("_missing_keys"))), ", ")
     outcome = (
-        F.when(~_media_type_ok(F.col("content_type")), F.struct(*bad))
-        .when(F.col("_not_json"), F.struct(*bad))
-        .when(~F.col("_obj"), F.struct(*bad))
-        .when(F.col("_missing"), F.struct(*bad))
-        .when(sensor.isNull(), F.struct(*bad))
-        .when(~rules.is_configured(sensor), F.struct(F.lit(422), F.lit("invalid_sensor")))
-        .when(value.isNull(), F.struct(*bad))
-        .when(~rules.is_plausible(sensor, value), F.struct(F.lit(422), F.lit("invalid_value")))
-        .when(F.col("_source").isNull() | is_blank(F.col("_source")), F.struct(*bad))
+        F.when(~_media_type_ok(F.col("content_type")), bad(F.lit("the body must be sent as JSON")))
+        .when(F.col("_not_json"), bad(F.lit("the body is not valid JSON")))
+        .when(~F.col("_obj"), bad(F.lit("the body must be a JSON object")))
+        .when(F.size(F.array_compact(F.col("_missing_keys"))) > 0, bad(F.concat(F.lit("missing fields: "), missing)))
+        .when(sensor.isNull(), bad(F.lit("sensor must be a string")))
+        .when(
+            ~rules.is_configured(sensor),
+            unprocessable("invalid_sensor", F.concat(F.lit("unknown sensor type: "), sensor)),
+        )
+        .when(value.isNull(), bad(F.lit("value must be a number")))
+        .when(
+            ~rules.is_plausible(sensor, value),
+            unprocessable("invalid_value", F.lit("value is outside the plausible range")),
+        )
+        .when(F.col("_source").isNull() | is_blank(F.col("_source")), bad(F.lit("source must be a non-blank string")))
         .when(
             F.col("_has_unit") & ~rules.has_unit(sensor, F.col("_unit")),
-            F.struct(F.lit(422), F.lit("invalid_unit")),
+            unprocessable("invalid_unit", F.concat(F.lit("unit must be "), rules.unit_of(sensor))),
         )
-        .when(F.col("_has_ts") & F.col("_ts").isNull(), F.struct(*bad))
-        .otherwise(F.struct(F.lit(201), F.lit(None).cast("string")))
+        .when(F.col("_has_ts") & F.col("_ts").isNull(), bad(F.lit("timestamp must be an integer (epoch ms)")))
+        .otherwise(F.struct(F.lit(201), F.lit(None).cast("string"), F.lit(None).cast("string")))
     )
     return with_evaluated(fields, {"_outcome": outcome}).select(
         *[c for c in fields.columns],
         F.col("_outcome.col1").cast("int").alias("status"),
         F.col("_outcome.col2").alias("error_code"),
+        F.col("_outcome.col3").alias("error_message"),
     )
 
 
