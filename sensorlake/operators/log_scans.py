@@ -172,19 +172,38 @@ def ingest_summary(log: DataFrame) -> DataFrame:
     )
 
 
+# A set of repeated fingerprints larger than this is joined with a shuffle.
+BROADCAST_FINGERPRINTS = 2_000_000
+
+
 def duplicate_payloads(log: DataFrame) -> DataFrame:
     """Groups of messages with byte-equal key and payload delivered more than once.
 
-    Grouping is on the raw bytes; partial aggregation keeps a hot group of
-    copies from landing whole in one task.
+    Nearly every message is unique, so grouping on the payload bytes directly
+    would shuffle the whole log.  Messages are first counted by a 128-bit
+    fingerprint of key and payload (two independent 64-bit hashes), which
+    shuffles a few bytes per message; only messages whose fingerprint repeats
+    are then grouped on their exact bytes, so a hash collision can never make
+    two different payloads count as copies.
     """
     eligible = log.where(
         F.col("key").isNotNull()
         & F.col("value").isNotNull()
         & (F.length("value") > 0)
         & F.is_valid_utf8(binary_text(F.col("value")))
+    ).select(
+        "key",
+        "value",
+        "timestamp",
+        F.xxhash64("key", "value").alias("_fp1"),
+        F.xxhash64(F.lit("second seed"), "value", "key").alias("_fp2"),
+    )
+    repeated = (
+        eligible.groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_fp1", "_fp2")
     )
-    agg = eligible.groupBy("key", "value").agg(
+    small = repeated.limit(BROADCAST_FINGERPRINTS + 1).count() <= BROADCAST_FINGERPRINTS
+    candidates = eligible.join(F.broadcast(repeated) if small else repeated, ["_fp1", "_fp2"], "left_semi")
+    agg = candidates.groupBy("key", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("timestamp").alias("first_ingestion_time"),
         F.max("timestamp").alias("last_ingestion_time"),

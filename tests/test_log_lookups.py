@@ -10,7 +10,6 @@ from sensorlake.errors import InvalidParameterError
 from sensorlake.operators import lateness, log_scans
 from sensorlake.plans import batch, lake
 from sensorlake.plans.inputs import Inputs
-from sensorlake.schemas import LOG_SCHEMA
 from tests.conftest import data_dir
 
 

@@ -5,7 +5,6 @@ import json
 
 from pyspark.sql import functions as F
 
-from sensorlake.functions.rules import SensorRules
 from sensorlake.operators import ingest, publish
 from sensorlake.plans import submissions
 from sensorlake.schemas import LOG_SCHEMA
