@@ -115,11 +115,20 @@ def boolean_field(variant: Column, name: str) -> Column:
 
 
 def text_field(variant: Column, name: str, nan_patched: Column) -> Column:
-    """A JSON string as text, or the text of a JSON number; null for JSON null."""
+    """A JSON string as text, or the text of a JSON number; null for other JSON types.
+
+    Converting to text first and checking the JSON type only when the text
+    could stem from a boolean, object or array keeps the common path to one
+    extraction per field.
+    """
     value = field(variant, name)
+    text = F.try_variant_get(value, "$", "string")
     kind = json_type(value)
-    return F.when(_is_stand_in(value, kind, nan_patched), F.lit("NaN")).otherwise(
-        F.try_variant_get(value, "$", "string")
+    ambiguous = text.isin("true", "false") | text.startswith("{") | text.startswith("[")
+    return (
+        F.when(nan_patched & _is_stand_in(value, kind, nan_patched), F.lit("NaN"))
+        .when(ambiguous & ~((kind == "STRING") | is_number_type(kind)), F.lit(None).cast("string"))
+        .otherwise(text)
     )
 
 

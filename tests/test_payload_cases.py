@@ -149,3 +149,21 @@ def test_custom_rule_without_thresholds(spark):
     assert rows[1]["reason"] == "invalid_sensor"
     curated = ingest.curate(_log(spark, payloads), rules).collect()
     assert curated[0]["is_anomaly"] is False
+
+
+def test_text_fields_take_strings_and_numbers_only(spark):
+    payloads = [
+        _reading(sensor="true"),
+        _reading(sensor='"true"'),
+        _reading(source='{"a":1}'),
+        _reading(source='"{not json"'),
+        _reading(unit="[1]"),
+        _reading(source="12"),
+    ]
+    rows = {r["offset"]: r for r in ingest.parse_readings(_log(spark, payloads)).collect()}
+    assert rows[0]["sensor_type"] is None
+    assert rows[1]["sensor_type"] == "true"
+    assert rows[2]["sensor_source"] is None
+    assert rows[3]["sensor_source"] == "{not json"
+    assert rows[4]["unit"] is None
+    assert rows[5]["sensor_source"] == "12"
