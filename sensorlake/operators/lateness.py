@@ -5,11 +5,13 @@ among readings that reached the log strictly before r, minus the watermark
 delay.  r is late when the end of its tumbling window is at or before that
 watermark: a stream that had already seen those earlier readings would drop it.
 
-The running maximum over the whole log in ingestion order is computed in three
-levels so that no step holds more than one UTC day of per-second summaries or
-one row per day: per-second maxima, their running maximum within each day, and
-the running maximum over days.  Readings in the same second are resolved by a
-window over that second only.
+The running maximum over the whole log in ingestion order is computed in
+levels so that no window holds more than one second of distinct ingestion
+instants, one day of per-second summaries, or one row per day: readings
+collapse to distinct ingestion instants, instants get their running maximum
+within their second, seconds within their day, and days over all earlier days.
+Readings that share an ingestion instant see the same watermark, as ties are
+not "strictly earlier".
 """
 
 from __future__ import annotations
@@ -31,26 +33,35 @@ def watermark_late_rows(
         "event_time",
         "ingestion_time",
         F.window("event_time", window).end.alias("window_end"),
-        F.date_trunc("second", "ingestion_time").alias("_second"),
         F.unix_micros("ingestion_time").alias("_ingest_us"),
     )
-    earlier_in_second = (
-        Window.partitionBy("_second").orderBy("_ingest_us").rangeBetween(Window.unboundedPreceding, -1)
+    # Level 1: one row per distinct ingestion instant.  A burst of messages
+    # stamped with the same instant collapses here (partial aggregation), so
+    # no later step holds more than one row per microsecond.
+    instants = rows.groupBy("_ingest_us").agg(F.max("event_time").alias("_instant_max")).withColumn(
+        "_second", F.floor(F.col("_ingest_us") / F.lit(1_000_000))
     )
-    # Partitioned by second once; the per-second summary and the join below reuse it.
-    rows = rows.withColumn("_before_in_second", F.max("event_time").over(earlier_in_second))
-    per_second = rows.groupBy("_second").agg(F.max("event_time").alias("_second_max"))
-    per_second = per_second.withColumn("_day", F.to_date("_second"))
+    earlier_in_second = Window.partitionBy("_second").orderBy("_ingest_us").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    instants = instants.withColumn("_before_in_second", F.max("_instant_max").over(earlier_in_second))
+    # Level 2: per second, the running maximum within its UTC day.
+    per_second = instants.groupBy("_second").agg(F.max("_instant_max").alias("_second_max"))
+    per_second = per_second.withColumn("_day", F.floor(F.col("_second") / F.lit(86_400)))
     in_day = Window.partitionBy("_day").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    # Level 3: per day, the running maximum over all earlier days.
     per_day = per_second.groupBy("_day").agg(F.max("_second_max").alias("_day_max"))
     days_before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     day_prefix = per_day.select("_day", F.max("_day_max").over(days_before).alias("_before_day"))
     second_prefix = per_second.select(
         "_second", "_day", F.max("_second_max").over(in_day).alias("_before_second_in_day")
     ).join(day_prefix, "_day")
-    joined = rows.join(second_prefix, "_second")
-    seen = F.greatest("_before_in_second", "_before_second_in_day", "_before_day")
-    watermark = seen - F.expr(f"INTERVAL {delay}")
+    seen = instants.join(second_prefix, "_second").select(
+        "_ingest_us",
+        F.greatest("_before_in_second", "_before_second_in_day", "_before_day").alias("_seen"),
+    )
+    joined = rows.join(seen, "_ingest_us")
+    watermark = F.col("_seen") - F.expr(f"INTERVAL {delay}")
     late = F.coalesce(F.col("window_end") <= watermark, F.lit(False))
     delay_seconds = (F.unix_micros("ingestion_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return joined.groupBy("sensor_type").agg(
