@@ -174,36 +174,54 @@ def ingest_summary(log: DataFrame) -> DataFrame:
 
 # A set of repeated fingerprints larger than this is joined with a shuffle.
 BROADCAST_FINGERPRINTS = 2_000_000
+# Logs larger than this find repeated payloads through fingerprints first.
+FINGERPRINT_ABOVE_BYTES = 2 * 1024**3
 
 
-def duplicate_payloads(log: DataFrame) -> DataFrame:
-    """Groups of messages with byte-equal key and payload delivered more than once.
+def _repeated_candidates(eligible: DataFrame) -> DataFrame:
+    """Messages whose 128-bit (key, payload) fingerprint occurs more than once.
 
-    Nearly every message is unique, so grouping on the payload bytes directly
-    would shuffle the whole log.  Messages are first counted by a 128-bit
-    fingerprint of key and payload (two independent 64-bit hashes), which
-    shuffles a few bytes per message; only messages whose fingerprint repeats
-    are then grouped on their exact bytes, so a hash collision can never make
-    two different payloads count as copies.
+    Counting fingerprints shuffles a few bytes per message instead of the
+    payloads; the repeated set is written once (reliable checkpoint) so that
+    sizing it and joining with it do not both re-read the log.
     """
-    eligible = log.where(
-        F.col("key").isNotNull()
-        & F.col("value").isNotNull()
-        & (F.length("value") > 0)
-        & F.is_valid_utf8(binary_text(F.col("value")))
-    ).select(
-        "key",
-        "value",
-        "timestamp",
+    fingerprinted = eligible.select(
+        "*",
         F.xxhash64("key", "value").alias("_fp1"),
         F.xxhash64(F.lit("second seed"), "value", "key").alias("_fp2"),
     )
     repeated = (
-        eligible.groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_fp1", "_fp2")
+        fingerprinted.groupBy("_fp1", "_fp2")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_fp1", "_fp2")
+        .checkpoint(eager=True)
     )
     small = repeated.limit(BROADCAST_FINGERPRINTS + 1).count() <= BROADCAST_FINGERPRINTS
-    candidates = eligible.join(F.broadcast(repeated) if small else repeated, ["_fp1", "_fp2"], "left_semi")
-    agg = candidates.groupBy("key", "value").agg(
+    joined = fingerprinted.join(F.broadcast(repeated) if small else repeated, ["_fp1", "_fp2"], "left_semi")
+    return joined.drop("_fp1", "_fp2")
+
+
+def duplicate_payloads(log: DataFrame, fingerprint_above_bytes: int = FINGERPRINT_ABOVE_BYTES) -> DataFrame:
+    """Groups of messages with byte-equal key and payload delivered more than once.
+
+    Nearly every message is unique, so on a large log grouping on the payload
+    bytes directly would shuffle the whole log; there, candidates are first
+    narrowed by fingerprint (:func:`_repeated_candidates`).  Groups are always
+    formed on the exact bytes, so a hash collision can never make two
+    different payloads count as copies.
+    """
+    from sensorlake.sources.log import estimated_bytes
+
+    eligible = log.where(
+        F.col("key").isNotNull()
+        & F.col("value").isNotNull()
+        & (F.length("value") > 0)
+        & F.is_valid_utf8(binary_text(F.col("value")))
+    ).select("key", "value", "timestamp")
+    if estimated_bytes(log) > fingerprint_above_bytes:
+        eligible = _repeated_candidates(eligible)
+    agg = eligible.groupBy("key", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("timestamp").alias("first_ingestion_time"),
         F.max("timestamp").alias("last_ingestion_time"),

@@ -147,3 +147,11 @@ def test_watermark_late_rows_matches_brute_force_on_log(spark):
     got = {r["sensor_type"]: (r["observation_count"], r["late_count"]) for r in batch.watermark_late_rows(spark, folder).collect()}
     expected = {k: (v[0], v[1]) for k, v in _brute_lateness(rows).items()}
     assert got == expected
+
+
+def test_duplicate_payloads_same_through_fingerprints(spark):
+    log = Inputs(spark, data_dir("odd")).log()
+    direct = log_scans.duplicate_payloads(log, fingerprint_above_bytes=1 << 62)
+    narrowed = log_scans.duplicate_payloads(log, fingerprint_above_bytes=0)
+    assert direct.count() > 0
+    assert direct.exceptAll(narrowed).count() == 0 and narrowed.exceptAll(direct).count() == 0
