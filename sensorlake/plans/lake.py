@@ -149,16 +149,8 @@ def analytics_report(
         "partition_slice_counts": slice_counts(readings),
     }
     out = output_dir or f"{new_run_folder(spark, 'report')}/results"
-    counts = []
-    for name in REPORT_RESULTS:
-        folder = f"{out}/{name}"
-        write_csv(results[name], folder)
-        written = spark.read.option("header", True).csv(folder)
-        counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("result_name"), "row_count"))
-    report = counts[0]
-    for c in counts[1:]:
-        report = report.unionByName(c)
-    return report
+    counts = [(name, write_csv(results[name], f"{out}/{name}")) for name in REPORT_RESULTS]
+    return spark.createDataFrame(counts, "result_name string, row_count bigint")
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -49,16 +49,16 @@ def consumption_rows(curated: DataFrame, window: str = "5 minutes") -> DataFrame
     ).select(*column_names(CONSUMPTION_SCHEMA))
 
 
-def write_curated_zone(log: DataFrame, rules: SensorRules, path: str) -> None:
-    write_partitioned(ingest.curate(log, rules), path, CURATED_PARTITIONS)
+def write_curated_zone(log: DataFrame, rules: SensorRules, path: str) -> int:
+    return write_partitioned(ingest.curate(log, rules), path, CURATED_PARTITIONS)
 
 
-def write_raw_zone(log: DataFrame, path: str) -> None:
-    write_partitioned(ingest.raw_rows(log), path, RAW_PARTITIONS)
+def write_raw_zone(log: DataFrame, path: str) -> int:
+    return write_partitioned(ingest.raw_rows(log), path, RAW_PARTITIONS)
 
 
-def write_quarantine_zone(log: DataFrame, rules: SensorRules, path: str) -> None:
-    write_partitioned(ingest.quarantine_rows(log, rules), path, QUARANTINE_PARTITIONS)
+def write_quarantine_zone(log: DataFrame, rules: SensorRules, path: str) -> int:
+    return write_partitioned(ingest.quarantine_rows(log, rules), path, QUARANTINE_PARTITIONS)
 
 
 def backfill_zones(
@@ -69,19 +69,17 @@ def backfill_zones(
     Folders are replaced, not appended to, so a rerun gives the same zones.
     The consumption zone is computed from the curated zone just written, so
     payloads are parsed once, and it holds every window (no watermark applies).
-    Returns ``zone, rows`` as read back.
+    Returns ``zone, rows``, the rows each write produced (counted while writing).
     """
-    write_raw_zone(log, f"{root}/raw")
-    write_curated_zone(log, rules, f"{root}/curated")
+    written = {
+        "raw": write_raw_zone(log, f"{root}/raw"),
+        "curated": write_curated_zone(log, rules, f"{root}/curated"),
+    }
     curated = lake.read_curated(spark, f"{root}/curated")
-    write_partitioned(consumption_rows(curated, window), f"{root}/consumption", CONSUMPTION_PARTITIONS)
-    frames = [
-        read_zone_by_name(spark, f"{root}/{zone}", zone)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(zone).alias("zone"), "rows")
-        for zone in ("raw", "curated", "consumption")
-    ]
-    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+    written["consumption"] = write_partitioned(
+        consumption_rows(curated, window), f"{root}/consumption", CONSUMPTION_PARTITIONS
+    )
+    return spark.createDataFrame(list(written.items()), "zone string, rows bigint")
 
 
 def zone_identity_report(spark: SparkSession, root: str) -> DataFrame:
