@@ -146,3 +146,21 @@ def curated_partition_counts(curated: DataFrame) -> DataFrame:
 def raw_partition_counts(raw: DataFrame) -> DataFrame:
     """Messages per raw-zone partition folder (source, topic, year, month, day, hour)."""
     return raw.groupBy(*RAW_PARTITIONS).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def device_daily_statistics(curated: DataFrame) -> DataFrame:
+    """Per device (``sensor_source`` as stored), sensor type and UTC day: readings,
+    anomalies and value statistics, to spot devices that fail or drift."""
+    agg = curated.groupBy("sensor_source", "sensor_type", F.to_date("event_time").alias("day")).agg(
+        *_counts(), *_value_stats()
+    )
+    return agg.select(
+        "sensor_source",
+        "sensor_type",
+        "day",
+        "observation_count",
+        "anomaly_count",
+        "mean_value",
+        "min_value",
+        "max_value",
+    )

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions.time import duration_micros
+
 
 def watermark_late_rows(
     curated: DataFrame, delay: str = "2 minutes", window: str = "5 minutes"
@@ -101,3 +103,40 @@ def dropped_late_readings(
         F.coalesce(F.col("consumption_count"), F.lit(0)).alias("consumption_count"),
         (F.col("curated_count") - F.coalesce(F.col("consumption_count"), F.lit(0))).alias("dropped_count"),
     ).where(F.col("dropped_count") > 0)
+
+
+DELAY_PERCENTILES = (0.5, 0.9, 0.99)
+
+
+def arrival_delay_profile(
+    curated: DataFrame, delay: str = "2 minutes", accuracy: int = 10_000
+) -> DataFrame:
+    """Per sensor type, how long readings take from event to log, for tuning the watermark.
+
+    Delay is ``ingestion_time - event_time`` in seconds (negative when the
+    device clock runs ahead).  Percentiles come from ``percentile_approx``,
+    whose sketches merge across tasks, so a busy sensor type is summarised
+    without gathering its readings; the rank error is at most 1/``accuracy``.
+    ``beyond_watermark_count`` counts readings delayed by more than ``delay``,
+    which a stream with that watermark may drop.
+    """
+    seconds = (F.unix_micros("ingestion_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    limit_seconds = F.lit(duration_micros(delay) / 1_000_000.0)
+    quantiles = F.percentile_approx(seconds, list(DELAY_PERCENTILES), accuracy)
+    agg = curated.groupBy("sensor_type").agg(
+        F.count(F.lit(1)).alias("observation_count"),
+        quantiles.alias("_q"),
+        F.max(seconds).alias("max_delay_seconds"),
+        F.count_if(seconds > limit_seconds).alias("beyond_watermark_count"),
+        F.count_if(seconds < 0).alias("clock_ahead_count"),
+    )
+    return agg.select(
+        "sensor_type",
+        "observation_count",
+        F.col("_q")[0].alias("p50_delay_seconds"),
+        F.col("_q")[1].alias("p90_delay_seconds"),
+        F.col("_q")[2].alias("p99_delay_seconds"),
+        "max_delay_seconds",
+        "beyond_watermark_count",
+        "clock_ahead_count",
+    )

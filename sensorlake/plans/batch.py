@@ -139,6 +139,16 @@ def watermark_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.watermark_late_rows(Inputs(spark, data_dir).curated())
 
 
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival-delay percentiles per sensor type, for choosing the stream's watermark."""
+    return lateness.arrival_delay_profile(Inputs(spark, data_dir).curated())
+
+
+def device_daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, anomalies and value statistics per device, sensor type and UTC day."""
+    return aggregates.device_daily_statistics(Inputs(spark, data_dir).curated())
+
+
 # -- lookups ---------------------------------------------------------------------
 
 def daily_stats(

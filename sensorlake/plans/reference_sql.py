@@ -301,3 +301,10 @@ WHERE l."offset" > e.end_offset - 200
 SENSOR_CATALOG_SQL = """
 SELECT sensor_type, unit, plausible_min, plausible_max, anomaly_below, anomaly_above FROM sensor_rules
 """
+
+DEVICE_DAILY_STATISTICS_SQL = CLASSIFIED_CTE + """
+SELECT sensor_source, sensor_type, CAST(event_time AS DATE) AS day,
+       count(*) AS observation_count, count(*) FILTER (WHERE is_anomaly) AS anomaly_count,
+       avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
+FROM curated GROUP BY 1, 2, 3
+"""

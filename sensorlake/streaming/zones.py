@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlake.functions.rules import SensorRules
+from sensorlake.functions.time import duration_micros
 from sensorlake.operators import ingest
 from sensorlake.schemas import (
     CONSUMPTION_PARTITIONS,
@@ -47,26 +48,6 @@ def quarantine_stream(log_stream: DataFrame, rules: SensorRules) -> DataFrame:
 # Microseconds from 0001-01-01T00:00:00Z to the Unix epoch (719,162 whole days).
 EPOCH_SHIFT_MICROS = 62_135_596_800 * 1_000_000
 
-_UNIT_MICROS = {
-    "microsecond": 1,
-    "millisecond": 1_000,
-    "second": 1_000_000,
-    "minute": 60_000_000,
-    "hour": 3_600_000_000,
-    "day": 86_400_000_000,
-    "week": 7 * 86_400_000_000,
-}
-
-
-def duration_micros(text: str) -> int:
-    """``'5 minutes'`` -> 300000000; accepts one ``<count> <unit>`` pair."""
-    count, unit = text.strip().split()
-    unit = unit.lower().rstrip("s")
-    if unit not in _UNIT_MICROS:
-        raise ValueError(f"unsupported duration unit in {text!r}")
-    return int(count) * _UNIT_MICROS[unit]
-
-
 def watermark_shift_micros(window: str) -> int:
     """The smallest whole number of windows covering year 1 to the Unix epoch."""
     length = duration_micros(window)

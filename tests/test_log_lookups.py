@@ -155,3 +155,29 @@ def test_duplicate_payloads_same_through_fingerprints(spark):
     narrowed = log_scans.duplicate_payloads(log, fingerprint_above_bytes=0)
     assert direct.count() > 0
     assert direct.exceptAll(narrowed).count() == 0 and narrowed.exceptAll(direct).count() == 0
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_arrival_delay_profile_within_rank_error(spark, dataset):
+    folder = data_dir(dataset)
+    rows = Inputs(spark, folder).curated().select("sensor_type", "event_time", "ingestion_time").collect()
+    by_sensor = {}
+    for r in rows:
+        by_sensor.setdefault(r["sensor_type"], []).append((r["ingestion_time"] - r["event_time"]).total_seconds())
+    got = {r["sensor_type"]: r for r in batch.arrival_delay_profile(spark, folder).collect()}
+    assert got.keys() == by_sensor.keys()
+    for sensor, delays in by_sensor.items():
+        delays.sort()
+        n = len(delays)
+        row = got[sensor]
+        assert row["observation_count"] == n
+        assert math.isclose(row["max_delay_seconds"], delays[-1])
+        assert row["beyond_watermark_count"] == sum(1 for d in delays if d > 120)
+        assert row["clock_ahead_count"] == sum(1 for d in delays if d < 0)
+        for q, col in [(0.5, "p50_delay_seconds"), (0.9, "p90_delay_seconds"), (0.99, "p99_delay_seconds")]:
+            value = row[col]
+            rank_low = sum(1 for d in delays if d < value - 1e-9)
+            rank_high = sum(1 for d in delays if d <= value + 1e-9)
+            target = q * n
+            slack = n / 10_000 + 1
+            assert rank_low - slack <= target <= rank_high + slack, (sensor, col)

@@ -29,6 +29,7 @@ CASES = [
     ("ingest_summary", batch.ingest_summary, R.INGEST_SUMMARY_SQL, False),
     ("log_tail_scan", batch.log_tail_scan, R.LOG_TAIL_SQL, False),
     ("sensor_catalog", batch.sensor_catalog, R.SENSOR_CATALOG_SQL, False),
+    ("device_daily_statistics", batch.device_daily_statistics, R.DEVICE_DAILY_STATISTICS_SQL, False),
 ]
 
 DATASETS = ["sf0.001", "odd", "sf0.01"]
