@@ -14,12 +14,15 @@ from pyspark.sql import SparkSession
 
 from sensorlake.errors import SensorLakeError
 
-# Session settings every job relies on: UTC for all date parts and formats, and
+# Session settings every job relies on: UTC for all date parts and formats;
 # JSON objects with a repeated key keep the key's last value (as JSON readers
-# such as Python's do) instead of being rejected.
+# such as Python's do) instead of being rejected; and Parquet timestamps as
+# INT64 microseconds, which carry min/max statistics so time filters can skip
+# row groups (INT96 has none).
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 

@@ -63,3 +63,20 @@ def test_stream_raw_equals_curated_plus_rejected(spark, scratch):
     curated = L.read_curated(spark, f"{root}/curated").count()
     rejected = L.read_quarantine(spark, f"{root}/quarantine").count()
     assert raw == curated + rejected
+
+
+def test_zone_timestamps_are_int64_micros_with_statistics(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from sensorlake.plans.inputs import Inputs
+
+    inp = Inputs(spark, data_dir("sf0.001"))
+    Zn.write_curated_zone(inp.log(), inp.rules(), f"{scratch}/curated")
+    files = glob.glob(f"{scratch}/curated/**/*.parquet", recursive=True)
+    meta = pq.ParquetFile(files[0])
+    column = meta.schema_arrow.field("event_time")
+    assert str(column.type).startswith("timestamp[us")
+    stats = meta.metadata.row_group(0).column(meta.schema_arrow.get_field_index("event_time")).statistics
+    assert stats is not None and stats.has_min_max
