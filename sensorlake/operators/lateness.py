@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.time import duration_micros
+from sensorlake.session import reliable_checkpoint
 
 
 def watermark_late_rows(
@@ -29,7 +30,7 @@ def watermark_late_rows(
     # The three narrow columns are read several times below; a reliable
     # checkpoint (in spark.checkpoint.dir) keeps the payloads from being parsed
     # more than once and cuts the lineage.
-    narrow = curated.select("sensor_type", "event_time", "ingestion_time").checkpoint(eager=True)
+    narrow = reliable_checkpoint(curated.select("sensor_type", "event_time", "ingestion_time"))
     rows = narrow.select(
         "sensor_type",
         "event_time",

@@ -14,6 +14,7 @@ from sensorlake.functions import payload as P
 from sensorlake.functions.columns import with_evaluated
 from sensorlake.functions.text import binary_text, key_text_or_null
 from sensorlake.operators.ingest import parsed_messages
+from sensorlake.session import reliable_checkpoint
 
 DEFAULT_TAIL = 200
 DEFAULT_SCAN = 20
@@ -190,12 +191,11 @@ def _repeated_candidates(eligible: DataFrame) -> DataFrame:
         F.xxhash64("key", "value").alias("_fp1"),
         F.xxhash64(F.lit("second seed"), "value", "key").alias("_fp2"),
     )
-    repeated = (
+    repeated = reliable_checkpoint(
         fingerprinted.groupBy("_fp1", "_fp2")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .select("_fp1", "_fp2")
-        .checkpoint(eager=True)
     )
     small = repeated.limit(BROADCAST_FINGERPRINTS + 1).count() <= BROADCAST_FINGERPRINTS
     joined = fingerprinted.join(F.broadcast(repeated) if small else repeated, ["_fp1", "_fp2"], "left_semi")

@@ -36,9 +36,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise SensorLakeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -46,6 +44,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared folder named by ``spark.checkpoint.dir``.
+
+    The folder is handed to the SparkContext if it has none yet, so a session
+    that names the folder only in its settings checkpoints there too.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/sensorlake/{job}-{uuid.uuid4().hex[:12]}"
