@@ -20,7 +20,7 @@ Numbers, booleans (1 and 0) and strings holding a decimal number, ``nan`` or
 ``inf``/``infinity`` (any case, padded with white space or not) convert.  A key
 given twice keeps its last value.  A request that passes gets 201.
 
-This is a looser contract than the log's: ``unit``, ``timestamp`` and
+These rules are looser than the log's: ``unit``, ``timestamp`` and
 ``anomaly`` are optional and any ``anomaly`` sent is replaced.
 """
 
