@@ -41,12 +41,39 @@ def _join_partition_ends(log: DataFrame, ends: DataFrame) -> DataFrame:
     return log.join(right, ["topic", "partition"])
 
 
+# Logs with at most this many partitions get their offset bounds as literals.
+LITERAL_BOUNDS_PARTITIONS = 1000
+
+
+def _offsets_after(log: DataFrame, n: int) -> DataFrame:
+    """Messages whose offset exceeds their partition's greatest offset minus ``n``.
+
+    For a log of ordinary width the per-partition bounds become one literal
+    predicate, which reaches the Parquet scan: row groups whose offsets all
+    lie below their partition's bound are skipped, and no join is needed.
+    Wider logs join with the partition ends instead.
+    """
+    ends = partition_ends(log).limit(LITERAL_BOUNDS_PARTITIONS + 1).collect()
+    if len(ends) <= LITERAL_BOUNDS_PARTITIONS:
+        if not ends:
+            return log.where(F.lit(False))
+        predicate = F.lit(False)
+        for row in ends:
+            predicate = predicate | (
+                F.col("topic").eqNullSafe(F.lit(row["topic"]))
+                & F.col("partition").eqNullSafe(F.lit(row["partition"]))
+                & (F.col("offset") > F.lit(row["end_offset"] - n))
+            )
+        return log.where(predicate)
+    joined = _join_partition_ends(log, partition_ends(log))
+    return joined.where(F.col("offset") > F.col("end_offset") - F.lit(n)).drop("end_offset")
+
+
 def tail_messages(log: DataFrame, n: int = DEFAULT_TAIL) -> DataFrame:
     """Messages whose offset is greater than their partition's greatest offset minus ``n``."""
     if n < 1:
         raise InvalidParameterError(f"tail size must be positive, got {n}")
-    joined = _join_partition_ends(log, partition_ends(log))
-    return joined.where(F.col("offset") > F.col("end_offset") - F.lit(n)).drop("end_offset")
+    return _offsets_after(log, n)
 
 
 def log_tail_scan(log: DataFrame, n: int = DEFAULT_TAIL) -> DataFrame:
@@ -83,8 +110,7 @@ def log_bounded_scan(log: DataFrame, n: int = DEFAULT_SCAN, start_from: str = "e
     if start_from == "start":
         picked = log
     elif start_from == "end":
-        joined = _join_partition_ends(log, partition_ends(log))
-        picked = joined.where(F.col("offset") > F.col("end_offset")).drop("end_offset")
+        picked = _offsets_after(log, 0)
     else:
         raise InvalidParameterError(f"start_from must be 'start' or 'end', got {start_from!r}")
     return _console_view(picked).orderBy("partition", "offset").limit(n)
