@@ -31,11 +31,6 @@ NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def payload_text(payload: Column) -> Column:
-    """The payload bytes as text (invalid UTF-8 is kept byte for byte)."""
-    return payload.cast("string")
-
-
 def attach_payload(df: DataFrame, text_column: str) -> DataFrame:
     """Add ``_payload`` (the parsed Variant) and ``_nan_patched`` to ``df``.
 

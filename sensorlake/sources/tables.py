@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.functions.rules import SensorRules
-from sensorlake.schemas import LOG_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,11 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_log(spark: SparkSession, data_dir: str, name: str = "sensor_log") -> DataFrame:
-    """The message log as a batch DataFrame with Kafka's six columns."""
-    return spark.read.schema(LOG_SCHEMA).parquet(table_path(data_dir, name))
-
-
 def read_rules(spark: SparkSession, data_dir: str, name: str = "sensor_rules") -> SensorRules:
     return SensorRules.from_dataframe(read_table(spark, data_dir, name))
 
