@@ -39,11 +39,22 @@ def latest_readings_stream(log_stream: DataFrame, sensor_types: tuple[str, ...])
 
 @dataclass
 class LatestReadingsSink:
-    """``foreachBatch`` sink keeping ``latest/batch_id=N`` versions and ``changes/batch_id=N``."""
+    """``foreachBatch`` sink keeping ``latest/batch_id=N`` versions and ``changes/batch_id=N``.
+
+    Completed versions are listed once, when the sink first runs, and then
+    tracked in memory, so a long-running stream does not list a growing
+    folder on every micro-batch.
+    """
 
     root: str
+    _known: list[int] | None = None
 
     def versions(self, spark: SparkSession) -> list[int]:
+        if self._known is None:
+            self._known = self._list_versions(spark)
+        return list(self._known)
+
+    def _list_versions(self, spark: SparkSession) -> list[int]:
         path = f"{self.root}/latest"
         if not zone_exists(spark, path):
             return []
@@ -81,6 +92,7 @@ class LatestReadingsSink:
             spark.read.parquet(f"{self.root}/changes/batch_id={batch_id}")
         )
         latest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/latest/batch_id={batch_id}")
+        self._known = sorted(set(self.versions(spark)) | {batch_id})
 
 
 def start_latest_readings(
