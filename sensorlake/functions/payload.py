@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import with_evaluated
+from sensorlake.sources.log import spread_small_input
 
 # JSON white space (RFC 8259): space, tab, line feed, carriage return.
 JSON_WHITESPACE = " \t\n\r"
@@ -38,8 +39,11 @@ def attach_payload(df: DataFrame, text_column: str) -> DataFrame:
     with nothing but white space around it.  Text that fails to parse and
     contains ``NaN`` is parsed again with the NaN tokens replaced by the
     stand-in; ``_nan_patched`` marks the texts where a stand-in may appear.
-    The parse runs once per row (see :mod:`sensorlake.functions.columns`).
+    The parse runs once per row (see :mod:`sensorlake.functions.columns`),
+    and a small batch input is first spread over all cores, since parsing is
+    the costly step.
     """
+    df = spread_small_input(df)
     text = F.col(text_column)
     has_nan = F.coalesce(text.contains("NaN"), F.lit(False))
     patched = F.try_parse_json(

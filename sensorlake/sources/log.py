@@ -39,7 +39,7 @@ def path_bytes(spark: SparkSession, path: str) -> int | None:
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a small input over the cluster's cores.
+    """Round-robin a small batch input over the cluster's cores (streams pass through).
 
     Parsing JSON is the costly step, and a log written as a few large row
     groups scans as only a few tasks.  For inputs up to ``SPREAD_LIMIT_BYTES``
@@ -47,6 +47,8 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     logs already split into many row groups and are left as they are, so no
     full shuffle of the raw log ever happens at scale.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     size = estimated_bytes(df)
     if size > SPREAD_LIMIT_BYTES:
@@ -72,7 +74,7 @@ class LogSource:
         if self.kafka_options:
             reader = spark.read.format("kafka").options(**self.kafka_options)
             return reader.option("startingOffsets", "earliest").load().select(*LOG_SCHEMA.fieldNames())
-        return spread_small_input(spark.read.schema(LOG_SCHEMA).parquet(self.path))
+        return spark.read.schema(LOG_SCHEMA).parquet(self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The log as an unbounded stream from its earliest offsets.
