@@ -19,8 +19,8 @@ DEFAULT_TOPIC = "sensor-events"
 
 # Logs up to this size are spread over the cluster's cores before parsing.
 SPREAD_LIMIT_BYTES = 2 * 1024**3
-# Aim for at least this many bytes per task when spreading a small log.
-SPREAD_TARGET_BYTES = 1024**2
+# Aim for at least this many (estimated) bytes per task when spreading a small input.
+SPREAD_TARGET_BYTES = 256 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
