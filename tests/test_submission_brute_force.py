@@ -98,3 +98,34 @@ def test_error_messages_list_missing_fields_sorted(spark):
     got = {r["request_id"]: r["error_message"] for r in checked_submissions(df, SensorRules()).collect()}
     assert got[1] == "missing fields: source, value"
     assert got[2] == "unknown sensor type: noise"
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_outcome_counts_and_curated_follow_up_match_python(spark, dataset):
+    import datetime as dt
+
+    folder = data_dir(dataset)
+    rules = {r["sensor_type"]: r for r in pq.read_table(f"{folder}/sensor_rules.parquet").to_pylist()}
+    requests = pq.read_table(f"{folder}/submissions.parquet").to_pylist()
+    counts, bodies, curated = {}, {}, {}
+    for row in requests:
+        outcome, reading = _expected(row, rules)
+        counts[outcome] = counts.get(outcome, 0) + 1
+        bodies.setdefault(outcome, set()).add(row["body"])
+        if reading is not None:
+            sensor, rounded, _, ts, _, anomaly = reading
+            seconds = int(ts / 1000) if abs(ts) < 2**52 else (abs(ts) // 1000) * (1 if ts >= 0 else -1)
+            if -62135596800 <= seconds <= 253402300799:
+                rule = rules[sensor]
+                rounded_anomaly = (rule["anomaly_below"] is not None and rounded < rule["anomaly_below"]) or (
+                    rule["anomaly_above"] is not None and rounded > rule["anomaly_above"]
+                )
+                curated[row["request_id"]] = (
+                    sensor, rounded, dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds), anomaly, rounded_anomaly
+                )
+    got = {(r["status"], r["error_code"]): (r["requests"], r["distinct_bodies"])
+           for r in submissions.submission_outcomes(spark, folder).collect()}
+    assert got == {k: (counts[k], len(bodies[k])) for k in counts}
+    rows = {r["request_id"]: (r["sensor_type"], r["value"], r["event_time"], r["producer_anomaly"], r["is_anomaly"])
+            for r in submissions.submitted_readings_curated(spark, folder).collect()}
+    assert rows == curated
