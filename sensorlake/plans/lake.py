@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.errors import ZoneNotFoundError
 from sensorlake.operators import aggregates
 from sensorlake.plans import zones as Zn
 from sensorlake.plans.inputs import Inputs
@@ -167,7 +166,6 @@ def stream_latest_reading(spark: SparkSession, data_dir: str, root: str | None =
 
 
 __all__ = [
-    "ZoneNotFoundError",
     "raw_zone",
     "curated_zone",
     "consumption_zone",
