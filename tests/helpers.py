@@ -36,15 +36,22 @@ def _norm(v):
 
 
 def _sort_key(row):
-    out = []
+    """Order rows by their exact (non-float) values first and by floats last.
+
+    Floats from different engines may differ in their last bits, so they only
+    break ties that the exact columns leave open.
+    """
+    exact, approximate = [], []
     for v in row:
         if v is None:
-            out.append((0, ""))
-        elif isinstance(v, float) and math.isnan(v):
-            out.append((2, ""))
+            exact.append((0, ""))
+        elif isinstance(v, float):
+            approximate.append((2, "") if math.isnan(v) else (1, f"{v:+.6e}"))
+        elif isinstance(v, (int, bool)):
+            exact.append((1, f"{int(v):+024d}"))
         else:
-            out.append((1, repr(v) if not isinstance(v, (int, float)) else f"{float(v):+.6e}"))
-    return out
+            exact.append((1, repr(v)))
+    return exact + approximate
 
 
 def values_equal(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
