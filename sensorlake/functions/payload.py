@@ -14,17 +14,20 @@ to NaN when fields are read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import with_evaluated
-from sensorlake.sources.log import spread_small_input
 
 # JSON white space (RFC 8259): space, tab, line feed, carriage return.
 JSON_WHITESPACE = " \t\n\r"
 
-# A bare NaN token in value position: after ':', '[' or ',' and before ',', ']' or '}'.
-NAN_TOKEN_PATTERN = r"([:\[,][ \t\n\r]*)NaN(?=[ \t\n\r]*[,\]}])"
+# A bare NaN token as a whole value; strings before it are skipped, so text keeps its NaN.
+NAN_TOKEN_PATTERN = (
+    r'\G((?:[^"N]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|N(?!aN))*+)NaN(?=[ \t\n\r]*+(?:[,\]}]|$))'
+)
 # The exact double that stands in for a NaN token during the second parse.
 NAN_STAND_IN = -1.2345678901234567e-300
 
@@ -32,33 +35,32 @@ NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def attach_payload(df: DataFrame, text_column: str) -> DataFrame:
+def attach_payload(df: DataFrame, text_column: str, *, allow_nan: bool = True) -> DataFrame:
     """Add ``_payload`` (the parsed Variant) and ``_nan_patched`` to ``df``.
 
     ``_payload`` is null unless the text is valid UTF-8 holding one JSON value
-    with nothing but white space around it.  Text that fails to parse and
-    contains ``NaN`` is parsed again with the NaN tokens replaced by the
-    stand-in; ``_nan_patched`` marks the texts where a stand-in may appear.
-    The parse runs once per row (see :mod:`sensorlake.functions.columns`),
-    and a small batch input is first spread over all cores, since parsing is
-    the costly step.
+    with nothing but white space around it.  With ``allow_nan``, text that fails
+    to parse and contains ``NaN`` is parsed again with the NaN tokens replaced by
+    the stand-in; ``_nan_patched`` marks the texts where a stand-in may appear.
+    The parse runs once per row (see :mod:`sensorlake.functions.columns`).
     """
-    df = spread_small_input(df)
     text = F.col(text_column)
-    has_nan = F.coalesce(text.contains("NaN"), F.lit(False))
-    patched = F.try_parse_json(
-        F.regexp_replace(text, NAN_TOKEN_PATTERN, "$1" + repr(NAN_STAND_IN))
-    )
-    variant = F.coalesce(F.try_parse_json(text), F.when(has_nan, patched))
-    trimmed = F.trim(text, F.lit(JSON_WHITESPACE))
-    # The Variant parser stops after the first value; anything after it is junk.
-    whole = (
-        (trimmed.startswith("{") & trimmed.endswith("}"))
-        | (trimmed.startswith("[") & trimmed.endswith("]"))
-        | ~(trimmed.startswith("{") | trimmed.startswith("["))
-    )
-    valid = F.is_valid_utf8(text) & whole
-    return with_evaluated(df, {"_payload": F.when(valid, variant), "_nan_patched": has_nan})
+    # The parser ignores what follows the first value.  As the first element of an array whose
+    # second is a marker no text can know, a value with anything behind it does not count.
+    marker = uuid.uuid4().hex
+
+    def parsed(value: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{marker}"]')))
+
+    has_nan = F.coalesce(text.contains("NaN"), F.lit(False)) if allow_nan else F.lit(False)
+    variant = parsed(text)
+    if allow_nan:
+        patched = F.regexp_replace(text, NAN_TOKEN_PATTERN, "$1" + repr(NAN_STAND_IN))
+        variant = F.coalesce(variant, F.when(has_nan, parsed(patched)))
+    staged = with_evaluated(df, {"_array": F.when(F.is_valid_utf8(text), variant), "_nan_patched": has_nan})
+    alone = F.try_variant_get("_array", "$[1]", "string") == marker
+    payload = F.when(alone, F.variant_get("_array", "$[0]", "variant"))
+    return with_evaluated(staged, {"_payload": payload}, keep=[*df.columns, "_nan_patched"])
 
 
 def is_object(variant: Column, text: Column) -> Column:

@@ -41,32 +41,18 @@ def _join_partition_ends(log: DataFrame, ends: DataFrame) -> DataFrame:
     return log.join(right, ["topic", "partition"])
 
 
-# Logs with at most this many partitions get their offset bounds as literals.
-LITERAL_BOUNDS_PARTITIONS = 1000
-
-
 def _offsets_after(log: DataFrame, n: int) -> DataFrame:
     """Messages whose offset exceeds their partition's greatest offset minus ``n``.
 
-    For a log of ordinary width the per-partition bounds become one literal
-    predicate, which reaches the Parquet scan: row groups whose offsets all
-    lie below their partition's bound are skipped, and no join is needed.
-    Wider logs join with the partition ends instead.
+    The lowest bound of any partition is also a literal predicate, which lets the Parquet
+    scan skip row groups that lie below all tails.
     """
-    ends = partition_ends(log).limit(LITERAL_BOUNDS_PARTITIONS + 1).collect()
-    if len(ends) <= LITERAL_BOUNDS_PARTITIONS:
-        if not ends:
-            return log.where(F.lit(False))
-        predicate = F.lit(False)
-        for row in ends:
-            predicate = predicate | (
-                F.col("topic").eqNullSafe(F.lit(row["topic"]))
-                & F.col("partition").eqNullSafe(F.lit(row["partition"]))
-                & (F.col("offset") > F.lit(row["end_offset"] - n))
-            )
-        return log.where(predicate)
-    joined = _join_partition_ends(log, partition_ends(log))
-    return joined.where(F.col("offset") > F.col("end_offset") - F.lit(n)).drop("end_offset")
+    ends = reliable_checkpoint(partition_ends(log))
+    lowest = ends.agg(F.min("end_offset")).first()[0]
+    if lowest is None:
+        return log.where(F.lit(False))
+    joined = _join_partition_ends(log.where(F.col("offset") > lowest - n), ends)
+    return joined.where(F.col("offset") > F.col("end_offset") - n).select(*log.columns)
 
 
 def tail_messages(log: DataFrame, n: int = DEFAULT_TAIL) -> DataFrame:
@@ -159,7 +145,10 @@ def latest_per_sensor(candidates: DataFrame) -> DataFrame:
     ``max_by`` keeps one running best row per group, so a hot sensor type is
     reduced on the map side before anything is shuffled.
     """
-    ordering = F.struct("_ts", "partition", "offset")
+    # Whole milliseconds first: doubles cannot tell large neighbours apart.
+    beyond = F.when(F.col("_ts") > 0, F.lit(2**63 - 1)).otherwise(F.lit(-(2**63)))
+    whole = F.coalesce("event_timestamp_ms", beyond)
+    ordering = F.struct(whole.alias("whole"), "_ts", "partition", "offset")
     best = F.struct(*[c for c in LATEST_COLUMNS if c != "sensor_type"])
     agg = candidates.groupBy("sensor_type").agg(F.max_by(best, ordering).alias("best"))
     return agg.select("sensor_type", *[F.col(f"best.{c}").alias(c) for c in LATEST_COLUMNS[1:]])
@@ -199,54 +188,15 @@ def ingest_summary(log: DataFrame) -> DataFrame:
     )
 
 
-# A set of repeated fingerprints larger than this is joined with a shuffle.
-BROADCAST_FINGERPRINTS = 2_000_000
-# Logs larger than this find repeated payloads through fingerprints first.
-FINGERPRINT_ABOVE_BYTES = 2 * 1024**3
-
-
-def _repeated_candidates(eligible: DataFrame) -> DataFrame:
-    """Messages whose 128-bit (key, payload) fingerprint occurs more than once.
-
-    Counting fingerprints shuffles a few bytes per message instead of the
-    payloads; the repeated set is written once (reliable checkpoint) so that
-    sizing it and joining with it do not both re-read the log.
-    """
-    fingerprinted = eligible.select(
-        "*",
-        F.xxhash64("key", "value").alias("_fp1"),
-        F.xxhash64(F.lit("second seed"), "value", "key").alias("_fp2"),
-    )
-    repeated = reliable_checkpoint(
-        fingerprinted.groupBy("_fp1", "_fp2")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("_fp1", "_fp2")
-    )
-    small = repeated.limit(BROADCAST_FINGERPRINTS + 1).count() <= BROADCAST_FINGERPRINTS
-    joined = fingerprinted.join(F.broadcast(repeated) if small else repeated, ["_fp1", "_fp2"], "left_semi")
-    return joined.drop("_fp1", "_fp2")
-
-
-def duplicate_payloads(log: DataFrame, fingerprint_above_bytes: int = FINGERPRINT_ABOVE_BYTES) -> DataFrame:
+def duplicate_payloads(log: DataFrame) -> DataFrame:
     """Groups of messages with byte-equal key and payload delivered more than once.
-
-    Nearly every message is unique, so on a large log grouping on the payload
-    bytes directly would shuffle the whole log; there, candidates are first
-    narrowed by fingerprint (:func:`_repeated_candidates`).  Groups are always
-    formed on the exact bytes, so a hash collision can never make two
-    different payloads count as copies.
     """
-    from sensorlake.sources.log import estimated_bytes
-
     eligible = log.where(
         F.col("key").isNotNull()
         & F.col("value").isNotNull()
         & (F.length("value") > 0)
         & F.is_valid_utf8(binary_text(F.col("value")))
     ).select("key", "value", "timestamp")
-    if estimated_bytes(log) > fingerprint_above_bytes:
-        eligible = _repeated_candidates(eligible)
     agg = eligible.groupBy("key", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("timestamp").alias("first_ingestion_time"),

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.session import reliable_checkpoint
+
 # A table of per-task group counts larger than this is joined with a shuffle.
 BROADCAST_LIMIT = 200_000
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
@@ -35,10 +37,13 @@ def consecutive_positions(
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in [*group_columns, *order_columns]]
     ranged = df.repartitionByRange(width, *keys).sortWithinPartitions(*keys)
-    numbered = ranged.select(
-        "*",
-        F.shiftright(F.monotonically_increasing_id(), _LOCAL_BITS).alias("_task"),
-        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
+    # Ranges are sampled anew in each run, so the numbered rows are kept and read twice.
+    numbered = reliable_checkpoint(
+        ranged.select(
+            "*",
+            F.shiftright(F.monotonically_increasing_id(), _LOCAL_BITS).alias("_task"),
+            F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
+        )
     )
     counts = numbered.groupBy("_task", *group_columns).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_local").alias("_first_local")

@@ -10,16 +10,17 @@ one after another.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.errors import InvalidParameterError
 from sensorlake.operators.numbering import consecutive_positions
 from sensorlake.schemas import READING_FIELDS
+from sensorlake.session import reliable_checkpoint
 
 DEFAULT_TOPIC = "sensor-events"
-# A key-to-partition table larger than this is joined with a shuffle.
-BROADCAST_KEYS = 100_000
+# Tables of keys or partitions larger than this are joined with a shuffle.
+BROADCAST_ROWS = 100_000
 
 
 def encode_messages(readings: DataFrame, id_column: str) -> DataFrame:
@@ -32,15 +33,6 @@ def encode_messages(readings: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def _partition_count(ends: DataFrame) -> list[int]:
-    partitions = sorted(r["partition"] for r in ends.select("partition").distinct().limit(100_001).collect())
-    if not partitions:
-        raise InvalidParameterError("the log has no partitions to publish to")
-    if len(partitions) > 100_000:
-        raise InvalidParameterError("the log has more partitions than can be placed")
-    return partitions
-
-
 def assign_partitions_and_offsets(
     messages: DataFrame, log: DataFrame, id_column: str, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
@@ -51,29 +43,33 @@ def assign_partitions_and_offsets(
     """
     # One pass over the log's key, partition and offset columns feeds both the
     # partition ends and the partition each known key already uses.
-    per_key = (
-        log.where(F.col("topic") == topic)
-        .groupBy("key", "partition")
-        .agg(F.max("offset").alias("_end"))
+    per_key = reliable_checkpoint(
+        log.where(F.col("topic") == topic).groupBy("key", "partition").agg(F.max("offset").alias("_end"))
     )
-    ends = per_key.groupBy("partition").agg(F.max("_end").alias("end_offset"))
-    partitions = _partition_count(ends)
-    known = (
-        per_key.where(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(F.min("partition").alias("_known_partition"))
+    place = Window.orderBy("partition")
+    ends = reliable_checkpoint(
+        per_key.groupBy("partition")
+        .agg(F.max("_end").alias("end_offset"))
+        .withColumn("_bucket", (F.row_number().over(place) - 1).cast("long"))
     )
-    small = known.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
-    placed = messages.join(F.broadcast(known) if small else known, "key", "left")
-    by_hash = F.element_at(
-        F.array(*[F.lit(p) for p in partitions]),
-        (F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.lit(b""))), F.lit(len(partitions))) + 1).cast("int"),
-    )
-    placed = placed.withColumn("partition", F.coalesce("_known_partition", by_hash).cast("int")).drop(
-        "_known_partition"
+    partitions = ends.count()
+    if not partitions:
+        raise InvalidParameterError("the log has no partitions to publish to")
+    known = per_key.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("partition").alias("_known_partition"))
+    small = known.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    if partitions <= BROADCAST_ROWS:
+        ends = F.broadcast(ends)
+    bucket = F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.lit(b""))), F.lit(partitions))
+    by_hash = ends.select("_bucket", F.col("partition").alias("_hashed_partition"))
+    placed = (
+        messages.join(F.broadcast(known) if small else known, "key", "left")
+        .withColumn("_bucket", bucket)
+        .join(F.broadcast(by_hash) if partitions <= BROADCAST_ROWS else by_hash, "_bucket")
+        .withColumn("partition", F.coalesce("_known_partition", "_hashed_partition").cast("int"))
+        .drop("_known_partition", "_hashed_partition", "_bucket")
     )
     numbered = consecutive_positions(placed, ["partition"], [id_column, "key", "value"], "_position")
-    with_end = numbered.join(F.broadcast(ends), "partition", "left")
+    with_end = numbered.join(ends, "partition", "left")
     return with_end.select(
         id_column,
         "key",

@@ -50,7 +50,7 @@ def _media_type_ok(content_type):
 def checked_submissions(submissions: DataFrame, rules: SensorRules) -> DataFrame:
     """Submissions with ``status``, ``error_code``, ``error_message`` and the
     converted fields used downstream."""
-    staged = P.attach_payload(submissions, "body")
+    staged = P.attach_payload(submissions, "body", allow_nan=False)
     v, np_ = F.col("_payload"), F.col("_nan_patched")
 
     sensor_v, value_v, source_v = P.field(v, "sensor"), P.field(v, "value"), P.field(v, "source")

@@ -150,6 +150,7 @@ def device_daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- lookups ---------------------------------------------------------------------
+# They read the stored curated zone at ``zone`` when given, else the log.
 
 def daily_stats(
     spark: SparkSession,
@@ -157,24 +158,39 @@ def daily_stats(
     sensor_type: str = "temperature",
     days: int = lookups.DEFAULT_DAYS,
     as_of: dt.datetime | str | None = None,
+    zone: str | None = None,
+    *,
+    missing_ok: bool = False,
 ) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return lookups.daily_stats(inp.curated(), inp.rules(), sensor_type, days, as_of)
+    return lookups.daily_stats(inp.curated(zone, missing_ok=missing_ok), inp.rules(), sensor_type, days, as_of)
 
 
-def anomaly_filter(spark: SparkSession, data_dir: str, sensor_type: str | None = None) -> DataFrame:
+def anomaly_filter(spark: SparkSession, data_dir: str, sensor_type: str | None = None, zone: str | None = None, *, missing_ok: bool = False) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return lookups.anomaly_filter(inp.curated(), inp.rules(), sensor_type)
+    return lookups.anomaly_filter(inp.curated(zone, missing_ok=missing_ok), inp.rules(), sensor_type)
 
 
 def recent_anomalies(
-    spark: SparkSession, data_dir: str, sensor_type: str | None = None, limit: int = lookups.DEFAULT_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    sensor_type: str | None = None,
+    limit: int = lookups.DEFAULT_LIMIT,
+    zone: str | None = None,
+    *,
+    missing_ok: bool = False,
 ) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return lookups.recent_anomalies(inp.curated(), inp.rules(), sensor_type, limit)
+    return lookups.recent_anomalies(inp.curated(zone, missing_ok=missing_ok), inp.rules(), sensor_type, limit)
 
 
 def anomaly_records_json(
-    spark: SparkSession, data_dir: str, sensor_type: str | None = None, limit: int = lookups.DEFAULT_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    sensor_type: str | None = None,
+    limit: int = lookups.DEFAULT_LIMIT,
+    zone: str | None = None,
+    *,
+    missing_ok: bool = False,
 ) -> DataFrame:
-    return lookups.anomaly_records_json(recent_anomalies(spark, data_dir, sensor_type, limit))
+    return lookups.anomaly_records_json(recent_anomalies(spark, data_dir, sensor_type, limit, zone, missing_ok=missing_ok))

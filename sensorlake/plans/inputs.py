@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.functions.rules import SensorRules
 from sensorlake.operators import ingest
 from sensorlake.session import configure
+from sensorlake.sources.lake import read_curated
 from sensorlake.sources.log import LogSource
 from sensorlake.sources.tables import read_rules, read_table, table_path
 
@@ -43,6 +44,11 @@ class Inputs:
     def outbox(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "outbox_readings")
 
-    def curated(self) -> DataFrame:
-        """Curated readings derived from the log in this job (nothing is written)."""
+    def curated(self, zone: str | None = None, *, missing_ok: bool = False) -> DataFrame:
+        """The stored curated zone at ``zone``, else curated readings derived from the log.
+
+        A missing zone raises ``ZoneNotFoundError``, or has no readings when ``missing_ok``.
+        """
+        if zone is not None:
+            return read_curated(self.spark, zone, missing_ok=missing_ok)
         return ingest.curate(self.log(), self.rules())

@@ -19,8 +19,6 @@ from sensorlake.sources.sinks import write_csv
 from sensorlake.streaming.ingest_job import IngestJob, LakeLayout, zone_row_counts
 from sensorlake.streaming.latest import start_latest_readings
 
-STREAM_TIMEOUT_SECONDS = 3600.0
-
 
 def run_ingest(
     spark: SparkSession,
@@ -33,7 +31,7 @@ def run_ingest(
     inp = Inputs(spark, data_dir)
     layout = LakeLayout(root or new_run_folder(spark, "lake"))
     job = IngestJob(spark, source or inp.log_source, inp.rules(), layout, zones=zones)
-    job.run_available(STREAM_TIMEOUT_SECONDS)
+    job.run_available()
     return layout
 
 
@@ -159,7 +157,7 @@ def stream_latest_reading(spark: SparkSession, data_dir: str, root: str | None =
     query, sink = start_latest_readings(
         inp.log_source.read_stream(spark), inp.rules().sensor_types, target, available_now=True
     )
-    query.awaitTermination(STREAM_TIMEOUT_SECONDS)
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return sink.current(spark)

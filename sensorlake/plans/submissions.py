@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import publish, submissions
 from sensorlake.plans.inputs import Inputs
-from sensorlake.session import new_run_folder
 from sensorlake.schemas import LOG_SCHEMA
+from sensorlake.session import new_run_folder, reliable_checkpoint
+from sensorlake.sources.lake import zone_exists
+from sensorlake.sources.log import LogSource
 
 
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,20 +33,19 @@ def submitted_readings_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return submissions.submitted_readings_curated(inp.submissions(), inp.rules())
 
 
-def new_segment(spark: SparkSession, log_folder: str | None, job: str) -> str:
-    """Folder of a new log segment: inside ``log_folder`` when given, else a fresh
-    folder below the shared checkpoint folder."""
-    base = log_folder or f"{new_run_folder(spark, job)}/log"
-    return f"{base.rstrip('/')}/segment-{uuid.uuid4().hex[:12]}"
-
+def append_to_log(spark: SparkSession, readings: DataFrame, inp: Inputs, log_folder: str | None, id_column: str) -> DataFrame:
+    """Publish encoded ``readings`` to the file log in ``log_folder`` and return the messages with their ids.
 
-def append_segment(messages: DataFrame, segment: str, id_column: str) -> None:
-    """Write messages as one new Parquet segment of a file log.
-
-    A segment holds Kafka's six columns plus the id of the row each message
-    was published for (as a Kafka record header would carry it).
+    The log is the data folder's ``sensor_log`` and what was published to ``log_folder``
+    before, so no offset is used twice.  The messages become files of the folder itself,
+    where readers of the log find them.  Without a folder a fresh one is used.
     """
-    messages.select(id_column, *LOG_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(segment)
+    log, folder = inp.log(), log_folder or f"{new_run_folder(spark, 'publish')}/log"
+    if zone_exists(spark, folder):
+        log = log.unionByName(LogSource(path=folder).read(spark))
+    messages = reliable_checkpoint(publish.assign_partitions_and_offsets(readings, log, id_column))
+    messages.select(*LOG_SCHEMA.fieldNames()).write.mode("append").parquet(folder)
+    return messages
 
 
 # Producer settings for publishing: wait for all in-sync replicas, retry, keep
@@ -73,15 +72,11 @@ def publish_to_kafka(messages: DataFrame, kafka_options: dict[str, str]) -> None
 def publish_readings(spark: SparkSession, data_dir: str, log_folder: str | None = None) -> DataFrame:
     """Publish the outbox to the log and return the appended messages with their reading ids.
 
-    The log's current end is read from the data folder's ``sensor_log``; the
-    new messages are appended as a segment of ``log_folder`` (by default a new
-    folder below the shared checkpoint folder) and read back from there.
+    See :func:`append_to_log` for ``log_folder``.
     """
     inp = Inputs(spark, data_dir)
-    messages = publish.publish_readings(inp.outbox(), inp.log(), "reading_id")
-    segment = new_segment(spark, log_folder, "publish")
-    append_segment(messages, segment, "reading_id")
-    return spark.read.parquet(segment).select(
+    messages = append_to_log(spark, publish.encode_messages(inp.outbox(), "reading_id"), inp, log_folder, "reading_id")
+    return messages.select(
         "reading_id", "key", "value", "topic", "partition", "offset", "timestamp"
     )
 
@@ -97,13 +92,9 @@ def submit_readings(spark: SparkSession, data_dir: str, log_folder: str | None =
     rules = inp.rules()
     checked = submissions.checked_submissions(inp.submissions(), rules)
     accepted = submissions.normalize_checked(checked, rules)
-    messages = publish.assign_partitions_and_offsets(
-        publish.encode_messages(accepted, "request_id"), inp.log(), "request_id"
-    )
-    segment = new_segment(spark, log_folder, "submit")
-    append_segment(messages, segment, "request_id")
+    messages = append_to_log(spark, publish.encode_messages(accepted, "request_id"), inp, log_folder, "request_id")
     reading = F.from_json(F.col("value").cast("string"), READING_JSON_SCHEMA)
-    accepted_rows = spark.read.parquet(segment).select(
+    accepted_rows = messages.select(
         "request_id",
         F.lit(201).alias("status"),
         F.lit(None).cast("string").alias("error_code"),

@@ -17,46 +17,6 @@ from sensorlake.sources.tables import stream_source_options
 
 DEFAULT_TOPIC = "sensor-events"
 
-# Logs up to this size are spread over the cluster's cores before parsing.
-SPREAD_LIMIT_BYTES = 2 * 1024**3
-# Aim for at least this many (estimated) bytes per task when spreading a small input.
-SPREAD_TARGET_BYTES = 256 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan (file sizes for a scan)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def path_bytes(spark: SparkSession, path: str) -> int | None:
-    """Bytes stored under ``path`` (a file or a folder), or None if it does not exist yet."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    return int(fs.getContentSummary(hadoop_path).getLength())
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a small batch input over the cluster's cores (streams pass through).
-
-    Parsing JSON is the costly step, and a log written as a few large row
-    groups scans as only a few tasks.  For inputs up to ``SPREAD_LIMIT_BYTES``
-    a round-robin repartition costs little and lets every core parse; larger
-    logs already split into many row groups and are left as they are, so no
-    full shuffle of the raw log ever happens at scale.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    size = estimated_bytes(df)
-    if size > SPREAD_LIMIT_BYTES:
-        return df
-    tasks = min(spark.sparkContext.defaultParallelism, max(1, size // SPREAD_TARGET_BYTES))
-    return df.repartition(tasks) if tasks > 1 else df
-
-
 @dataclass(frozen=True)
 class LogSource:
     """Where the log lives: a Parquet path (file or folder of segments) or Kafka.
@@ -77,7 +37,8 @@ class LogSource:
         return spark.read.schema(LOG_SCHEMA).parquet(self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The log as an unbounded stream from its earliest offsets.
+        """The log as an unbounded stream from its earliest offsets,
+        or from those that ``kafka_options`` name.
 
         Lost offsets (retention removed data before it was read) are tolerated
         instead of failing the query.
@@ -85,23 +46,14 @@ class LogSource:
         if self.kafka_options:
             return (
                 spark.readStream.format("kafka")
-                .options(**self.kafka_options)
                 .option("startingOffsets", "earliest")
                 .option("failOnDataLoss", "false")
+                .options(**self.kafka_options)
                 .load()
                 .select(*LOG_SCHEMA.fieldNames())
             )
-        folder, options = stream_source_options(self.path)
+        folder, options = stream_source_options(spark, self.path)
         reader = spark.readStream.schema(LOG_SCHEMA).options(**options)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        stream = reader.parquet(folder)
-        # A small file log (one or few large row groups) would be parsed by one
-        # task per file; spread it like a small batch read.  Large logs keep
-        # the parallelism of their files.
-        size = path_bytes(spark, self.path)
-        if size is not None and size <= SPREAD_LIMIT_BYTES:
-            tasks = min(spark.sparkContext.defaultParallelism, max(1, size // SPREAD_TARGET_BYTES))
-            if tasks > 1:
-                stream = stream.repartition(tasks)
-        return stream
+        return reader.parquet(folder)

@@ -26,10 +26,10 @@ def write_partitioned(
     ``overwrite`` replaces the folder's contents.  Returns the rows written,
     counted during the write itself.
     """
-    observed, observation = counted(df, "written")
-    clustered = observed.hint("rebalance", *partition_columns)
+    # Counting behind the shuffle counts no row twice when a lost map task runs again.
+    observed, observation = counted(df.hint("rebalance", *partition_columns), "written")
     (
-        clustered.write.mode(mode)
+        observed.write.mode(mode)
         .option("compression", "snappy")
         .partitionBy(*partition_columns)
         .parquet(path)

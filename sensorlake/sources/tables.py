@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.functions.rules import SensorRules
@@ -21,14 +19,16 @@ def read_rules(spark: SparkSession, data_dir: str, name: str = "sensor_rules") -
     return SensorRules.from_dataframe(read_table(spark, data_dir, name))
 
 
-def stream_source_options(path: str) -> tuple[str, dict[str, str]]:
-    """Folder and options for a file stream over ``path``.
+def stream_source_options(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """Folder and options for a file stream over ``path``, on whatever store it lies.
 
     A file stream watches a folder; a single Parquet file is streamed by
     watching its folder with a glob filter on its name.
     """
     path = path.rstrip("/")
-    if os.path.isfile(path) or (path.endswith(".parquet") and not os.path.isdir(path)):
-        folder, name = os.path.split(path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
+        folder, name = path.rsplit("/", 1)
         return folder, {"pathGlobFilter": name}
     return path, {}

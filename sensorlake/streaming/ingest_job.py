@@ -81,8 +81,12 @@ class IngestJob:
             if q.isActive:
                 q.stop()
 
-    def await_all(self, timeout_seconds: float | None = None, poll_seconds: float = 0.5) -> None:
-        """Wait until every query ends; if one fails, stop the rest and raise its error."""
+    def await_all(self, timeout_seconds: float | None = None, poll_seconds: float = 0.5) -> bool:
+        """Wait until every query ends; if one fails, stop the rest and raise its error.
+
+        After ``timeout_seconds``, if given, the queries are stopped where they are; their
+        checkpoints let a later run go on from there.  Returns whether they ended by themselves.
+        """
         deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
         try:
             while True:
@@ -91,18 +95,24 @@ class IngestJob:
                     if error is not None:
                         raise error
                 if not any(q.isActive for q in self.queries):
-                    return
+                    return True
                 if deadline is not None and time.monotonic() > deadline:
-                    raise TimeoutError("ingest job did not finish in time")
+                    self.stop()
+                    return False
                 time.sleep(poll_seconds)
         except BaseException:
             self.stop()
             raise
 
-    def run_available(self, timeout_seconds: float | None = None) -> None:
+    def run_available(self) -> None:
         """Process everything the log holds now, then stop."""
         self.start(available_now=True)
-        self.await_all(timeout_seconds)
+        self.await_all()
+
+    def run_for(self, seconds: float) -> None:
+        """Keep the zones up to date for a set time, then stop."""
+        self.start()
+        self.await_all(seconds)
 
 
 def zone_row_counts(spark: SparkSession, layout: LakeLayout, zones: tuple[str, ...]) -> DataFrame:

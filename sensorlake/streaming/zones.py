@@ -128,34 +128,20 @@ ZONE_PARTITIONS = {
 }
 
 
-# Files per partition folder a micro-batch may write; a hot folder (one busy
-# sensor type or hour) is still written by this many tasks.
-DEFAULT_FILES_PER_FOLDER = 4
-
-
-def clustered_for_write(stream: DataFrame, partitions: tuple[str, ...], files_per_folder: int) -> DataFrame:
-    """Route each partition folder's rows to at most ``files_per_folder`` tasks.
-
-    Without this every task writes a file into every folder its rows touch,
-    which for a micro-batch spanning many hours or days multiplies small files.
-    A salt from the row's hash keeps a hot folder spread over several tasks.
-    """
-    width = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in stream.columns]), F.lit(max(files_per_folder, 1)))
-    return stream.repartition(width, *[F.col(c) for c in partitions], salt)
-
-
 def parquet_sink(
     stream: DataFrame,
     sink: ZoneSink,
     *,
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
-    files_per_folder: int = DEFAULT_FILES_PER_FOLDER,
 ) -> DataStreamWriter:
-    """An append-only, partitioned Snappy Parquet sink with its own checkpoint."""
+    """An append-only, partitioned Snappy Parquet sink with its own checkpoint.
+
+    Each task writes the rows it read.  A log is ordered by time for the most part, so a task
+    touches few folders, and a busy folder is written by as many tasks as read its rows.
+    """
     writer = (
-        clustered_for_write(stream, sink.partitions, files_per_folder).writeStream.format("parquet")
+        stream.writeStream.format("parquet")
         .outputMode("append")
         .option("path", sink.path)
         .option("checkpointLocation", sink.checkpoint)

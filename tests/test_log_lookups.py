@@ -149,13 +149,6 @@ def test_watermark_late_rows_matches_brute_force_on_log(spark):
     assert got == expected
 
 
-def test_duplicate_payloads_same_through_fingerprints(spark):
-    log = Inputs(spark, data_dir("odd")).log()
-    direct = log_scans.duplicate_payloads(log, fingerprint_above_bytes=1 << 62)
-    narrowed = log_scans.duplicate_payloads(log, fingerprint_above_bytes=0)
-    assert direct.count() > 0
-    assert direct.exceptAll(narrowed).count() == 0 and narrowed.exceptAll(direct).count() == 0
-
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_arrival_delay_profile_within_rank_error(spark, dataset):

@@ -65,4 +65,4 @@ def test_tail_bounds_reach_the_scan(spark):
     text = plan_text(batch.log_tail_scan(spark, data_dir("sf0.01"), 50))
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
     assert pushed and any("GreaterThan(offset," in line for line in pushed)
-    assert "Join" not in text
+    assert "SortMergeJoin" not in text
