@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from sensorlake.llm.batches import id_and_text, slices, texts_of
-from sensorlake.llm.tokens import CachedTokenizer
+from sensorlake.llm.tokens import worker_tokenizer
 
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -120,7 +120,7 @@ def pack_harmonic(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = CachedTokenizer(tokenizer_json)
+        tokenizer = worker_tokenizer(tokenizer_json)
         sequences = _Sequences(capacity, TaskContext.get().partitionId())
         for batch in slices(batches, 1000):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts_of(batch)), strict=True):

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from sensorlake.llm.batches import id_and_text, slices, texts_of
-from sensorlake.llm.tokens import CachedTokenizer
+from sensorlake.llm.tokens import worker_tokenizer
 
 SCHEMA = (
     "row_id long, input_ids binary, n_tokens int, cu_seqlens array<int>, position_resets array<int>, "
@@ -91,7 +91,7 @@ def pack_token_rows(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = CachedTokenizer(tokenizer_json)
+        tokenizer = worker_tokenizer(tokenizer_json)
         next_row = TaskContext.get().partitionId() << ROW_BITS
         pieces: list[tuple] = []
         waiting = 0

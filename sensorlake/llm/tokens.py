@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from array import array
+from functools import cache
 
 import numpy as np
 
 # A space is a cut unless white space of any kind stands next to it.
-BESIDE_WHITE_SPACE = re.compile(r"\s | \s")
+SPACES_TOGETHER = ("  ", "\n ", " \n", "\t ", " \t", "\r ", " \r")
+RARE_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n\t\r"]
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # The cache is emptied when its words hold so many characters.
 CACHED_CHARACTERS = 16_000_000
@@ -29,7 +31,7 @@ class CachedTokenizer:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.after_space: dict[str, list[int]] = {}
+        self.after_space: dict[str, bytes] = {}
         self.characters = 0
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -39,23 +41,33 @@ class CachedTokenizer:
             self.characters = 0
         pieces = [self._pieces(text) for text in texts]
         known = self.after_space
-        unseen = list({word for words in pieces for word in words[1:] if word not in known})
+        words_here: set[str] = set()
+        for words in pieces:
+            words_here.update(words[1:])
+        unseen = [word for word in words_here if word not in known]
         self.characters += sum(map(len, unseen))
         encoded = self.tokenizer.encode_batch_fast([f" {word}" for word in unseen], add_special_tokens=False)
-        known.update(zip(unseen, (e.ids for e in encoded), strict=True))
+        # Packed ids take a fraction of the memory of a list, and join faster.
+        known.update(zip(unseen, (array("I", e.ids).tobytes() for e in encoded), strict=True))
         firsts = self.tokenizer.encode_batch_fast([words[0] for words in pieces], add_special_tokens=False)
         return [
-            np.fromiter(chain(first.ids, chain.from_iterable(map(known.__getitem__, words[1:]))), dtype="<u4")
+            np.frombuffer(b"".join([array("I", first.ids).tobytes(), *map(known.__getitem__, words[1:])]), dtype="<u4")
             for first, words in zip(firsts, pieces, strict=True)
         ]
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
-        if text[:1].isspace() or text[-1:].isspace() or BESIDE_WHITE_SPACE.search(text):
+        if text.startswith(" ") or text.endswith(" ") or any(x in text for x in SPACES_TOGETHER) or any(x in text for x in RARE_SPACES):
             return SINGLE_SPACE.split(text)
         return text.split(" ")
 
 
+@cache
+def worker_tokenizer(tokenizer_json: str) -> CachedTokenizer:
+    """This worker's tokenizer, whose cache outlives a task."""
+    return CachedTokenizer(tokenizer_json)
+
+
 def read_tokenizer(path: str) -> str:
     """The tokenizer file's JSON text, read once where the job is planned."""
     with open(path, encoding="utf-8") as file:
