@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,3 +34,40 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBa
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
+    """Rows sorted by ``keys`` as tables that hold every group they begin entirely."""
+    kept: pa.Table | None = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        kept = table if kept is None else pa.concat_tables([kept, table])
+        last = np.logical_and.reduce([kept.column(k).to_numpy() == kept.column(k)[-1].as_py() for k in keys])
+        start = int(np.argmax(last))
+        if start:
+            yield kept.slice(0, start)
+            kept = kept.slice(start)
+    if kept is not None:
+        yield kept
+
+
+def group_ends(table: pa.Table, keys: tuple[str, ...]) -> np.ndarray:
+    """The position after each group's last row, for rows sorted by ``keys``."""
+    columns = [table.column(k).to_numpy() for k in keys]
+    changes = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(np.r_[changes, True]) + 1
+
+
+def roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``size`` rows the smallest row that the pairs ``a, b`` connect it to."""
+    label = np.arange(size)
+    while True:
+        before = label.copy()
+        least = np.minimum(label[a], label[b])
+        np.minimum.at(label, a, least)
+        np.minimum.at(label, b, least)
+        label = label[label]
+        if np.array_equal(label, before):
+            return label

@@ -10,14 +10,14 @@ get a lower rank.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.batches import bounded_batches, id_and_text, slices, texts_of
+from sensorlake.llm.batches import bounded_batches, group_ends, id_and_text, roots, slices, texts_of, whole_groups
 from sensorlake.llm.components import connected_components
 from sensorlake.session import reliable_checkpoint
 
@@ -126,23 +126,25 @@ def sketch(documents: DataFrame, words: int, similarity: float) -> DataFrame:
     )
 
 
-def verified(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose full shingle sets reach ``percent`` similarity.
-
-    Only the texts that occur in a pair are read into sets.
-    """
+def full_sets(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``id, s``: the whole shingle sets of the documents in ``ids`` (``id``) alone."""
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in slices(batches, 500):
             sets = [shingles(text, words, hashes).view(np.int64) for text in texts_of(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "s"])
 
-    needed = reliable_checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    needed = reliable_checkpoint(ids.select(F.col("id").alias("doc_id")).distinct())
     if needed.count() <= BROADCAST_ROWS:
         needed = F.broadcast(needed)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(needed, "doc_id", "left_semi")
-    sets = reliable_checkpoint(id_and_text(texts).mapInArrow(full_sets, "id long, s array<long>"))
+    return reliable_checkpoint(id_and_text(texts).mapInArrow(hashed, "id long, s array<long>"))
+
+
+def verified(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``pairs`` (``a, b``) whose full shingle sets reach ``percent`` similarity."""
+    sets = full_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("id")), words)
     both = pairs.join(sets.toDF("b", "t"), "b").join(sets.toDF("a", "s"), "a")
     shared = F.size(F.array_intersect("s", "t")).cast("long")
     union = F.size("s").cast("long") + F.size("t") - shared
@@ -150,7 +152,10 @@ def verified(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -
 
 
 def leader_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Each bucket member with the bucket's smallest id, if their set sizes allow a link."""
+    """Each member with the smallest id in its buckets whose set size allows a link.
+
+    One partner per member connects most groups cheaply; ``remaining_links`` finds the rest.
+    """
     leaders = (
         members.groupBy("band")
         .agg(F.min(F.struct("id", "n")).alias("leader"), F.count("*").alias("count"))
@@ -161,74 +166,110 @@ def leader_pairs(members: DataFrame, percent: int) -> DataFrame:
     return (
         members.join(leaders, "band")
         .where((F.col("id") != F.col("leader.id")) & (smaller * 100 >= larger * percent))
-        .select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
-        .distinct()
+        .groupBy(F.col("id").alias("b"))
+        .agg(F.min("leader.id").alias("a"))
     )
 
 
-def remaining_pairs(members: DataFrame, component: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Likely links between bucket members that are not connected yet.
+def deal_unconnected(members: DataFrame, component: DataFrame, payload: DataFrame, least_members: int) -> DataFrame:
+    """Bring together the members (``grp, id``) of groups that are not one component yet.
 
-    Members connected to most of their bucket need comparison with the others alone, so
-    only the others go to every block of a large bucket.  Signatures are compared, and the
-    pairs that may reach the similarity are returned.
+    Large groups are split into blocks.  Members connected to the group's first one stay in
+    a block of their own, as they need comparison with the others alone; the others go to
+    every block.  Returns ``grp, block, id, c`` and the ``payload`` joined by ``id``, sorted.
     """
-    labelled = reliable_checkpoint(
-        members.join(component, "id", "left").select("band", "id", "n", F.coalesce("component_id", "id").alias("c"))
-    )
-    mixed_buckets = (
-        labelled.groupBy("band")
+    labelled = reliable_checkpoint(members.join(component, "id", "left").select("grp", "id", F.coalesce("component_id", "id").alias("c")))
+    split = (
+        labelled.groupBy("grp")
         .agg(F.count("*").alias("count"), F.min("c").alias("least"), F.max("c").alias("most"), F.min_by("c", "id").alias("main"))
-        .where("count > 2 and least <> most")
-        .select("band", "main", F.ceil(F.col("count") / BLOCK).alias("blocks"))
+        .where((F.col("count") >= least_members) & (F.col("least") != F.col("most")))
+        .select("grp", "main", F.ceil(F.col("count") / BLOCK).alias("blocks"))
     )
-    own = F.pmod(F.xxhash64("id"), "blocks")
-    dealt = (
-        labelled.join(mixed_buckets, "band")
-        .withColumn("block", F.explode(F.when(F.col("c") == F.col("main"), F.array(own)).otherwise(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-        .join(classes.select("id", "signature"), "id")
-        .select("band", "block", "id", "n", "c", "signature")
-        .repartition("band", "block")
-        .sortWithinPartitions("band", "block")
+    own, every = F.array(F.pmod(F.xxhash64("id"), "blocks")), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    return (
+        labelled.join(split, "grp")
+        .withColumn("block", F.explode(F.when(F.col("c") == F.col("main"), own).otherwise(every)))
+        .drop("main", "blocks")
+        .join(payload, "id")
+        .repartition("grp", "block")
+        .sortWithinPartitions("grp", "block", "id")
     )
 
+
+def connect(dealt: DataFrame, similar: Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]) -> DataFrame:
+    """Links ``a, b`` that connect similar members of different components.
+
+    ``similar(group)`` gives a function that picks, for one row, the similar ones among
+    others.  A task emits one link per member, to the first row it reaches, not every pair.
+    """
+    keys = ("grp", "block")
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: pa.Table | None = None
-
-        def likely(table: pa.Table) -> pa.RecordBatch:
-            ids, n, c = (table.column(name).to_numpy() for name in ("id", "n", "c"))
-            signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, SLOTS)
-            key = np.stack([table.column("band").to_numpy(), table.column("block").to_numpy()], axis=1)
-            ends = np.flatnonzero(np.r_[(key[1:] != key[:-1]).any(axis=1), True]) + 1
-            found: list[tuple[int, int]] = []
-            for start, end in zip(np.r_[0, ends[:-1]], ends, strict=True):
-                for i in range(start, end - 1):
-                    near = np.arange(i + 1, end)
-                    near = near[(c[near] != c[i]) & (np.minimum(n[near], n[i]) * 100 >= np.maximum(n[near], n[i]) * percent)]
-                    alike = (signature[near] == signature[i]).mean(axis=1)
-                    near = near[alike >= percent / 100 - MARGIN]
-                    found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near]
-            pairs = np.array(sorted(set(found)), np.int64).reshape(-1, 2)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            kept = table if kept is None else pa.concat_tables([kept, table])
-            if not kept.num_rows:
-                continue
-            last = (kept.column("band").to_numpy() == kept.column("band")[-1].as_py()) & (
-                kept.column("block").to_numpy() == kept.column("block")[-1].as_py()
-            )
-            whole = int(np.argmax(last))
-            if whole:
-                yield likely(kept.slice(0, whole))
-                kept = kept.slice(whole)
-        if kept is not None and kept.num_rows:
-            yield likely(kept)
+        for table in whole_groups(batches, keys):
+            ends = group_ends(table, keys)
+            for start, end in zip([0, *ends[:-1]], ends, strict=True):
+                group = table.slice(start, end - start)
+                ids, c = group.column("id").to_numpy(), group.column("c").to_numpy()
+                if (c == c[0]).all():
+                    continue
+                pick, rows = similar(group), np.arange(len(ids))
+                found = [(i, pick(i, near)) for i in range(len(ids) - 1) if len(near := rows[i + 1 :][c[i + 1 :] != c[i]])]
+                a = np.repeat([i for i, _ in found], [len(near) for _, near in found]).astype(np.int64)
+                root = roots(len(ids), a, np.concatenate([*(near for _, near in found), rows[:0]]))
+                linked = np.flatnonzero(root != rows)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[root[linked]]), pa.array(ids[linked])], names=["a", "b"])
 
     return bounded_batches(dealt).mapInArrow(compare, "a long, b long").distinct()
 
 
+def by_signature(percent: int) -> Callable:
+    """Rows whose set sizes and signatures leave the similarity possible."""
+
+    def similar(group: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
+        n = group.column("n").to_numpy()
+        signature = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(-1, SLOTS)
+
+        def pick(i: int, near: np.ndarray) -> np.ndarray:
+            near = near[np.minimum(n[near], n[i]) * 100 >= np.maximum(n[near], n[i]) * percent]
+            return near[(signature[near] == signature[i]).mean(axis=1) >= percent / 100 - MARGIN]
+
+        return pick
+
+    return similar
+
+
+def by_full_set(percent: int) -> Callable:
+    """Rows whose full sets reach the similarity."""
+
+    def similar(group: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
+        sets = group.column("s").combine_chunks()
+        offsets, n = sets.offsets.to_numpy() - sets.offsets[0].as_py(), np.diff(sets.offsets.to_numpy())
+        values, at = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+
+        def pick(i: int, near: np.ndarray) -> np.ndarray:
+            own = np.zeros(len(values), np.int64)
+            own[at[offsets[i] : offsets[i + 1]]] = 1
+            shared = np.add.reduceat(own[at], offsets[:-1])[near]
+            return near[shared * 100 >= (n[near] + n[i] - shared) * percent]
+
+        return pick
+
+    return similar
+
+
+def remaining_links(documents: DataFrame, classes: DataFrame, component: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between similar classes that comparison with the buckets' leaders did not connect.
+
+    Signatures first gather families of classes that may be linked; then each family's full
+    sets are compared.
+    """
+    members = classes.select(F.explode("bands").alias("grp"), "id")
+    likely = connect(deal_unconnected(members, component, classes.select("id", "n", "signature"), 2), by_signature(percent))
+    families = reliable_checkpoint(connected_components(likely).select("id", F.col("component_id").alias("grp")))
+    sets = full_sets(documents, families, words)
+    return reliable_checkpoint(connect(deal_unconnected(families, component, sets, 2), by_full_set(percent)))
+
+
 def near_duplicates(documents: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
     """Group ``documents`` (``doc_id, text``) whose word shingle sets are similar.
 
@@ -247,10 +288,9 @@ def near_duplicates(documents: DataFrame, *, words: int = 5, percent: int = 80)
     members = classes.select(F.explode("bands").alias("band"), "id", "n")
     links = reliable_checkpoint(verified(documents, reliable_checkpoint(leader_pairs(members, percent)), words, percent))
     component = connected_components(links)
-    more = reliable_checkpoint(remaining_pairs(members, component, classes, percent))
+    more = remaining_links(documents, classes, component, words, percent)
     if not more.isEmpty():
-        links = links.union(verified(documents, more, words, percent))
-        component = connected_components(links)
+        component = connected_components(links.union(more))
     named = classes.join(component, "id", "left").select("set_key", F.coalesce("component_id", "id").alias("component_id"))
     component_id = F.coalesce("component_id", "doc_id")
     return sketches.join(named, "set_key", "left").select(

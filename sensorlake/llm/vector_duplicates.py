@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.batches import bounded_batches
+from sensorlake.llm.batches import bounded_batches, group_ends, roots, whole_groups
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.vectors import usable
 from sensorlake.session import reliable_checkpoint
@@ -90,21 +90,8 @@ def close_pairs(groups: np.ndarray, blocks: np.ndarray, units: np.ndarray, cosin
     return a[compared], b[compared]
 
 
-def roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``size`` rows the smallest row that the pairs ``a, b`` connect it to."""
-    label = np.arange(size)
-    while True:
-        before = label.copy()
-        least = np.minimum(label[a], label[b])
-        np.minimum.at(label, a, least)
-        np.minimum.at(label, b, least)
-        label = label[label]
-        if np.array_equal(label, before):
-            return label
-
-
 def compare_groups(members: DataFrame, cosine: float) -> DataFrame:
-    """Compare the members (``grp long, vec_id, v``) of each group with one another.
+    """Compare the members (``grp long, vec_id, v``, unit vectors) of each group with one another.
 
     Returns ``vec_id, links, root``: how many close vectors a task found for a vector, and
     one vector it is connected to.  A group of any size is split into blocks, and every two
@@ -122,45 +109,26 @@ def compare_groups(members: DataFrame, cosine: float) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("n", F.lit(1)) - 1)))
         .select("grp", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "vec_id", "v")
         .repartition("grp", "low", "high")
-        .sortWithinPartitions("grp", "low", "high")
+        .sortWithinPartitions("grp", "low", "high", "vec_id")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[pa.RecordBatch] = []
-
-        def compared(table: pa.Table) -> pa.RecordBatch:
-            keys = np.stack([table.column(name).to_numpy() for name in ("grp", "low", "high")], axis=1)
-            groups = np.cumsum(np.r_[0, (keys[1:] != keys[:-1]).any(axis=1)])
+        for table in whole_groups(batches, ("grp", "low", "high")):
+            ends = group_ends(table, ("grp", "low", "high"))
+            groups = np.repeat(np.arange(len(ends)), np.diff(np.r_[0, ends]))
             ids, values = table.column("vec_id").to_numpy(), table.column("v").combine_chunks()
             width = np.diff(values.offsets.to_numpy())
             units = np.zeros((len(ids), width.max()))
             units[np.arange(width.max()) < width[:, None]] = values.flatten().to_numpy()
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
             blocks = np.stack([table.column(name).to_numpy() for name in ("own", "low", "high")], axis=1)
             a, b = close_pairs(groups, blocks, units, cosine)
             root = roots(len(ids), a, b)
             links = np.bincount(np.r_[a, b], minlength=len(ids))
             some = np.flatnonzero(links)
-            return pa.RecordBatch.from_arrays(
+            yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[some]), pa.array(links[some]), pa.array(ids[root[some]])], names=["vec_id", "links", "root"]
             )
 
-        for batch in batches:
-            # The last group may go on in the next batch.
-            key = [batch.column(name).to_numpy() for name in ("grp", "low", "high")]
-            last = np.flatnonzero(~np.logical_and.reduce([k == k[-1] for k in key])) if batch.num_rows else []
-            first_of_last = int(last[-1]) + 1 if len(last) else 0
-            if kept and batch.num_rows and any(kept[-1].column(n)[-1].as_py() != batch.column(n)[0].as_py() for n in ("grp", "low", "high")):
-                yield compared(pa.Table.from_batches(kept))
-                kept = []
-            if first_of_last:
-                yield compared(pa.Table.from_batches([*kept, batch.slice(0, first_of_last)]))
-                kept = []
-            if batch.num_rows:
-                kept.append(batch.slice(first_of_last))
-        if kept:
-            yield compared(pa.Table.from_batches(kept))
-
     return bounded_batches(dealt).mapInArrow(compare, "vec_id long, links long, root long")
 
 

@@ -79,7 +79,7 @@ def test_one_document_of_each_group_stays(spark, texts):
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in near_duplicates(rows).collect() if r.kept}
-    assert kept.where("doc_id < 10").count() == 10
+    assert kept.where("doc_id < 10").count() == 9  # "one two" is there in two spellings
 
 
 def test_components_of_long_chains_and_repeats(spark):
