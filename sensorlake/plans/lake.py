@@ -59,6 +59,16 @@ def quarantine_zone(spark: SparkSession, data_dir: str, root: str | None = None)
     return lake.read_quarantine(spark, layout.path("quarantine"), missing_ok=True)
 
 
+def stream_quarantine_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rejected messages per reason and ingestion day, as the quarantine stream stored them.
+
+    The stream writes each rejected message once, also after a restart, and the counts come
+    from the zone's folders, so they grow with every micro-batch.
+    """
+    day = F.make_date("year", "month", "day").alias("ingestion_day")
+    return quarantine_zone(spark, data_dir, root).groupBy("reason", day).agg(F.count(F.lit(1)).alias("messages"))
+
+
 def stream_three_zones(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the three-zone ingest over the whole log; ``zone, rows`` afterwards."""
     zones = ("raw", "curated", "consumption")
@@ -168,6 +178,7 @@ __all__ = [
     "curated_zone",
     "consumption_zone",
     "quarantine_zone",
+    "stream_quarantine_counts",
     "stream_three_zones",
     "batch_zone_backfill",
     "partition_slice_counts",

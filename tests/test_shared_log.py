@@ -86,3 +86,13 @@ def test_ingest_for_a_set_time_and_lookups_on_its_zone(spark, scratch):
         assert lookup(spark, source, zone=f"{scratch}/none", missing_ok=True).count() == 0
         with pytest.raises(ZoneNotFoundError):
             lookup(spark, source, zone=f"{scratch}/none")
+
+
+def test_quarantine_counts_add_up(spark, scratch):
+    source = data_dir("sf0.001")
+    expected = {r.reason: r.messages for r in batch.reject_counts(spark, source).collect() if r.reason != "accepted"}
+    found = {}
+    for _ in range(2):  # the second run has nothing new to count
+        rows = lake.stream_quarantine_counts(spark, source, scratch).collect()
+        found = {reason: sum(r.messages for r in rows if r.reason == reason) for reason in {r.reason for r in rows}}
+    assert found == expected
