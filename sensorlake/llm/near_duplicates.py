@@ -26,8 +26,8 @@ SLOTS = 256
 MISSED = 1e-4
 # Signatures may understate a similarity by so much (five standard deviations).
 MARGIN = 0.12
-# Rows of a bucket that one task compares; ids that may be broadcast.
-BLOCK, BROADCAST_ROWS = 2048, 1_000_000
+# Rows in a block of a large group, of which a task compares two; ids that may be broadcast.
+BLOCK, BROADCAST_ROWS = 1024, 1_000_000
 CACHED_WORDS = 1_000_000
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -174,25 +174,38 @@ def leader_pairs(members: DataFrame, percent: int) -> DataFrame:
 def deal_unconnected(members: DataFrame, component: DataFrame, payload: DataFrame, least_members: int) -> DataFrame:
     """Bring together the members (``grp, id``) of groups that are not one component yet.
 
-    Large groups are split into blocks.  Members connected to the group's first one stay in
-    a block of their own, as they need comparison with the others alone; the others go to
-    every block.  Returns ``grp, block, id, c`` and the ``payload`` joined by ``id``, sorted.
+    A large group is split into blocks, and every two blocks meet in one task, so a task's
+    memory is bounded however many members are unconnected.  Members connected to the
+    group's first one need no comparison with each other, so their blocks meet only those
+    of the others.  Returns ``grp``, the two blocks ``low`` and ``high``, a member's ``own``
+    one, ``id, c`` and the ``payload`` joined by ``id``, sorted.
     """
     labelled = reliable_checkpoint(members.join(component, "id", "left").select("grp", "id", F.coalesce("component_id", "id").alias("c")))
-    split = (
-        labelled.groupBy("grp")
-        .agg(F.count("*").alias("count"), F.min("c").alias("least"), F.max("c").alias("most"), F.min_by("c", "id").alias("main"))
-        .where((F.col("count") >= least_members) & (F.col("least") != F.col("most")))
-        .select("grp", "main", F.ceil(F.col("count") / BLOCK).alias("blocks"))
+    mains = labelled.groupBy("grp").agg(
+        F.count("*").alias("count"), F.min("c").alias("least"), F.max("c").alias("most"), F.min_by("c", "id").alias("main")
     )
-    own, every = F.array(F.pmod(F.xxhash64("id"), "blocks")), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    split = mains.where((F.col("count") >= least_members) & (F.col("least") != F.col("most"))).select("grp", "main", "count")
+    # Only large groups need to know how many members their first component has.
+    large = split.where(F.col("count") > BLOCK)
+    connected = labelled.join(large, "grp").where("c = main").groupBy("grp").agg(F.count("*").alias("connected"))
+    blocks = split.join(connected, "grp", "left").select(
+        "grp",
+        "main",
+        F.ceil(F.col("connected") / BLOCK).alias("m"),
+        F.ceil((F.col("count") - F.col("connected")) / BLOCK).alias("o"),
+    )
+    hashed, in_main, none = F.xxhash64("id"), F.col("c") == F.col("main"), F.lit(0).cast("long")
+    own = F.when(F.col("m").isNull(), none).when(in_main, F.pmod(hashed, "m")).otherwise(F.col("m") + F.pmod(hashed, "o"))
+    last = F.col("m") + F.col("o") - 1
+    partners = F.when(F.col("m").isNull(), F.array(none)).otherwise(F.sequence(F.when(in_main, F.col("m")).otherwise(none), last))
     return (
-        labelled.join(split, "grp")
-        .withColumn("block", F.explode(F.when(F.col("c") == F.col("main"), own).otherwise(every)))
-        .drop("main", "blocks")
+        labelled.join(blocks, "grp")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(partners))
+        .select("grp", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "c")
         .join(payload, "id")
-        .repartition("grp", "block")
-        .sortWithinPartitions("grp", "block", "id")
+        .repartition("grp", "low", "high")
+        .sortWithinPartitions("grp", "low", "high", "id")
     )
 
 
@@ -202,7 +215,7 @@ def connect(dealt: DataFrame, similar: Callable[[pa.Table], Callable[[int, np.nd
     ``similar(group)`` gives a function that picks, for one row, the similar ones among
     others.  A task emits one link per member, to the first row it reaches, not every pair.
     """
-    keys = ("grp", "block")
+    keys = ("grp", "low", "high")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, keys):
@@ -213,7 +226,13 @@ def connect(dealt: DataFrame, similar: Callable[[pa.Table], Callable[[int, np.nd
                 if (c == c[0]).all():
                     continue
                 pick, rows = similar(group), np.arange(len(ids))
-                found = [(i, pick(i, near)) for i in range(len(ids) - 1) if len(near := rows[i + 1 :][c[i + 1 :] != c[i]])]
+                # Two different blocks are compared with each other; within themselves they are elsewhere.
+                own = group.column("own").to_numpy() if group.column("low")[0] != group.column("high")[0] else rows
+                found = [
+                    (i, pick(i, near))
+                    for i in range(len(ids) - 1)
+                    if len(near := rows[i + 1 :][(c[i + 1 :] != c[i]) & (own[i + 1 :] != own[i])])
+                ]
                 a = np.repeat([i for i, _ in found], [len(near) for _, near in found]).astype(np.int64)
                 root = roots(len(ids), a, np.concatenate([*(near for _, near in found), rows[:0]]))
                 linked = np.flatnonzero(root != rows)

@@ -65,6 +65,25 @@ def test_small_blocks_give_the_same_groups(spark, texts, monkeypatch):
     assert sorted(near_duplicates(rows, words=3, percent=85).collect()) == whole
 
 
+def test_every_two_unconnected_members_of_a_large_group_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 8)
+    members = spark.range(100).selectExpr("1L AS grp", "id")
+    component = spark.range(40).selectExpr("id", "0L AS component_id")
+    dealt = module.deal_unconnected(members, component, spark.range(100), 2).collect()
+    cells = {}
+    for r in dealt:
+        cells.setdefault((r.low, r.high), []).append((r.own, r.id, r.c))
+    met = [
+        (a[1], b[1])
+        for (low, high), rows in cells.items()
+        for i, a in enumerate(rows)
+        for b in rows[i + 1 :]
+        if a[2] != b[2] and (low == high or a[0] != b[0])
+    ]
+    assert sorted(met) == [(a, b) for a in range(100) for b in range(a + 1, 100) if b >= 40]
+    assert max(map(len, cells.values())) <= 40  # two blocks of about 8
+
+
 def test_signatures_estimate_similarity():
     hashes = _WordHashes()
     a, b = (shingles(t, 3, hashes) for t in (prose(1, 900), prose(1, 900)[:3000] + prose(2, 300)))
