@@ -138,6 +138,18 @@ def curate(log: DataFrame, rules: SensorRules) -> DataFrame:
     ).select(*column_names(CURATED_SCHEMA))
 
 
+def first_deliveries(curated: DataFrame) -> DataFrame:
+    """Each curated reading once: of equal payloads, the message that reached the log first.
+
+    Ties go to the smaller topic, partition and offset.  Payloads are compared byte for
+    byte, and repeats collapse before the shuffle.
+    """
+    order = ["ingestion_time", "topic", "partition", "offset"]
+    others = [c for c in curated.columns if c not in (*order, "raw_json")]
+    first = F.min(F.struct(*order, *others)).alias("first")
+    return curated.groupBy("raw_json").agg(first).select("raw_json", "first.*").select(*curated.columns)
+
+
 def quarantine_rows(log: DataFrame, rules: SensorRules) -> DataFrame:
     """Rejected messages with their reason and UTC ingestion-day parts."""
     rejected = classify(log, rules).where(F.col("reason").isNotNull())

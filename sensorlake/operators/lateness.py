@@ -5,13 +5,10 @@ among readings that reached the log strictly before r, minus the watermark
 delay.  r is late when the end of its tumbling window is at or before that
 watermark: a stream that had already seen those earlier readings would drop it.
 
-The running maximum over the whole log in ingestion order is computed in
-levels so that no window holds more than one second of distinct ingestion
-instants, one day of per-second summaries, or one row per day: readings
-collapse to distinct ingestion instants, instants get their running maximum
-within their second, seconds within their day, and days over all earlier days.
-Readings that share an ingestion instant see the same watermark, as ties are
-not "strictly earlier".
+Few readings need that maximum exactly.  The greatest event time before a second of
+ingestion and the one after it decide nearly all readings of the second together, so
+readings are counted per second first.  Only seconds in which the watermark passes the
+end of a reading's window are looked at instant by instant.
 """
 
 from __future__ import annotations
@@ -27,50 +24,68 @@ def watermark_late_rows(
     curated: DataFrame, delay: str = "2 minutes", window: str = "5 minutes"
 ) -> DataFrame:
     """Per sensor type: readings, late readings and the greatest arrival delay in seconds."""
-    # The three narrow columns are read several times below; a reliable
-    # checkpoint (in spark.checkpoint.dir) keeps the payloads from being parsed
-    # more than once and cuts the lineage.
-    narrow = reliable_checkpoint(curated.select("sensor_type", "event_time", "ingestion_time"))
-    rows = narrow.select(
-        "sensor_type",
-        "event_time",
-        "ingestion_time",
-        F.window("event_time", window).end.alias("window_end"),
-        F.unix_micros("ingestion_time").alias("_ingest_us"),
+    # The narrow columns are read several times below; a reliable checkpoint keeps the
+    # payloads from being parsed more than once.
+    micros = F.unix_micros("ingestion_time")
+    rows = reliable_checkpoint(
+        curated.select(
+            "sensor_type",
+            "event_time",
+            F.window("event_time", window).end.alias("window_end"),
+            micros.alias("_ingest_us"),
+            F.floor(micros / F.lit(1_000_000)).alias("_second"),
+        )
+    )
+    behind = F.expr(f"INTERVAL {delay}")
+    late_at_start = F.coalesce(F.col("window_end") <= F.col("_before") - behind, F.lit(False))
+    late_at_end = F.coalesce(F.col("window_end") <= F.greatest("_before", "_second_max") - behind, F.lit(False))
+    delay_seconds = (F.col("_ingest_us") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+
+    per_group = rows.groupBy("sensor_type", "_second", "window_end").agg(
+        F.count(F.lit(1)).alias("n"), F.max(delay_seconds).alias("max_delay")
     )
-    # Level 1: one row per distinct ingestion instant.  A burst of messages
-    # stamped with the same instant collapses here (partial aggregation), so
-    # no later step holds more than one row per microsecond.
-    instants = rows.groupBy("_ingest_us").agg(F.max("event_time").alias("_instant_max")).withColumn(
-        "_second", F.floor(F.col("_ingest_us") / F.lit(1_000_000))
+    judged = per_group.join(_greatest_before(rows), "_second")
+    totals = judged.select(
+        "sensor_type", "n", F.when(late_at_start, F.col("n")).otherwise(0).alias("late"), "max_delay"
     )
-    earlier_in_second = Window.partitionBy("_second").orderBy("_ingest_us").rowsBetween(
-        Window.unboundedPreceding, -1
+    # Seconds within which some window's lateness changes.
+    changing = judged.where(late_at_end & ~late_at_start).select("_second", "_before").distinct()
+    instants = (
+        rows.join(changing, "_second")
+        .groupBy("_second", "_before", "_ingest_us", "sensor_type", "window_end")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("event_time").alias("_greatest"))
     )
-    instants = instants.withColumn("_before_in_second", F.max("_instant_max").over(earlier_in_second))
-    # Level 2: per second, the running maximum within its UTC day.
-    per_second = instants.groupBy("_second").agg(F.max("_instant_max").alias("_second_max"))
+    # Readings that share an instant see the same watermark: ties are not "strictly earlier".
+    earlier = Window.partitionBy("_second").orderBy("_ingest_us").rangeBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest("_before", F.max("_greatest").over(earlier))
+    became_late = (
+        instants.withColumn("_seen", seen)
+        .where(~late_at_start & (F.col("window_end") <= F.col("_seen") - behind))
+        .select("sensor_type", F.lit(0).cast("long").alias("n"), F.col("n").alias("late"), F.lit(None).cast("double").alias("max_delay"))
+    )
+    return totals.unionByName(became_late).groupBy("sensor_type").agg(
+        F.sum("n").alias("observation_count"),
+        F.sum("late").alias("late_count"),
+        F.max("max_delay").alias("max_delay_seconds"),
+    )
+
+
+def _greatest_before(rows: DataFrame) -> DataFrame:
+    """Per second of ingestion its greatest event time, and the greatest before it.
+
+    Seconds are compared within their day and days with one another, so no window holds
+    more than one day of seconds or the list of days.
+    """
+    per_second = rows.groupBy("_second").agg(F.max("event_time").alias("_second_max"))
     per_second = per_second.withColumn("_day", F.floor(F.col("_second") / F.lit(86_400)))
     in_day = Window.partitionBy("_day").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
-    # Level 3: per day, the running maximum over all earlier days.
     per_day = per_second.groupBy("_day").agg(F.max("_second_max").alias("_day_max"))
     days_before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    day_prefix = per_day.select("_day", F.max("_day_max").over(days_before).alias("_before_day"))
-    second_prefix = per_second.select(
-        "_second", "_day", F.max("_second_max").over(in_day).alias("_before_second_in_day")
-    ).join(day_prefix, "_day")
-    seen = instants.join(second_prefix, "_second").select(
-        "_ingest_us",
-        F.greatest("_before_in_second", "_before_second_in_day", "_before_day").alias("_seen"),
-    )
-    joined = rows.join(seen, "_ingest_us")
-    watermark = F.col("_seen") - F.expr(f"INTERVAL {delay}")
-    late = F.coalesce(F.col("window_end") <= watermark, F.lit(False))
-    delay_seconds = (F.unix_micros("ingestion_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
-    return joined.groupBy("sensor_type").agg(
-        F.count(F.lit(1)).alias("observation_count"),
-        F.count_if(late).alias("late_count"),
-        F.max(delay_seconds).alias("max_delay_seconds"),
+    earlier_days = per_day.select("_day", F.max("_day_max").over(days_before).alias("_before_day"))
+    return (
+        per_second.withColumn("_before_in_day", F.max("_second_max").over(in_day))
+        .join(earlier_days, "_day")
+        .select("_second", "_second_max", F.greatest("_before_in_day", "_before_day").alias("_before"))
     )
 
 

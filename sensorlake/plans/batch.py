@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import aggregates, ingest, lateness, log_scans, lookups
+from sensorlake.operators import aggregates, devices, ingest, lateness, log_scans, lookups
 from sensorlake.plans.inputs import Inputs
 from sensorlake.schemas import RULES_SCHEMA
 
@@ -149,6 +149,17 @@ def device_daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.device_daily_statistics(Inputs(spark, data_dir).curated())
 
 
+def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of anomalous readings per device, to tell broken sensors from single spikes."""
+    return devices.anomaly_incidents(Inputs(spark, data_dir).curated())
+
+
+def device_outages(spark: SparkSession, data_dir: str, min_silence: str = "24 hours") -> DataFrame:
+    """Periods in which a device delivered no valid reading, those that still last included."""
+    inp = Inputs(spark, data_dir)
+    return devices.device_outages(inp.curated(), inp.log(), min_silence)
+
+
 # -- lookups ---------------------------------------------------------------------
 # They read the stored curated zone at ``zone`` when given, else the log.
 

@@ -6,16 +6,20 @@ shared checkpoint folder and returns what it wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import aggregates
+from sensorlake.operators import aggregates, ingest
 from sensorlake.plans import zones as Zn
 from sensorlake.plans.inputs import Inputs
-from sensorlake.session import new_run_folder
+from sensorlake.schemas import CURATED_PARTITIONS
+from sensorlake.session import new_run_folder, temporary_run_folder
 from sensorlake.sources import lake
 from sensorlake.sources.log import LogSource
-from sensorlake.sources.sinks import write_csv
+from sensorlake.sources.sinks import write_csv, write_partitioned
 from sensorlake.streaming.ingest_job import IngestJob, LakeLayout, zone_row_counts
 from sensorlake.streaming.latest import start_latest_readings
 
@@ -83,11 +87,30 @@ def batch_zone_backfill(spark: SparkSession, data_dir: str, root: str | None = N
     return Zn.backfill_zones(spark, inp.log(), inp.rules(), target)
 
 
-def _curated_zone_folder(spark: SparkSession, data_dir: str) -> str:
+def deduplicated_zone(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store each curated reading once, in the curated layout, and return the zone read back.
+
+    The log may deliver a message repeatedly; its first delivery is kept.  A run with the
+    same ``root`` adds only readings that the zone does not hold yet.
+    """
     inp = Inputs(spark, data_dir)
-    path = f"{new_run_folder(spark, 'curated')}/curated"
-    Zn.write_curated_zone(inp.log(), inp.rules(), path)
-    return path
+    path = f"{root or new_run_folder(spark, 'lake')}/deduplicated"
+    stored = lake.read_curated(spark, path, missing_ok=True).select("raw_json")
+    new = ingest.first_deliveries(inp.curated()).join(stored, "raw_json", "left_anti")
+    write_partitioned(new, path, CURATED_PARTITIONS, mode="append")
+    return lake.read_curated(spark, path)
+
+
+@contextmanager
+def _curated_zone_at(spark: SparkSession, data_dir: str, path: str | None) -> Iterator[str]:
+    """``path``, or else a curated zone written from the log that lasts as long as the block."""
+    if path is not None:
+        yield path
+        return
+    inp = Inputs(spark, data_dir)
+    with temporary_run_folder(spark, "curated") as folder:
+        Zn.write_curated_zone(inp.log(), inp.rules(), f"{folder}/curated")
+        yield f"{folder}/curated"
 
 
 def slice_counts(curated: DataFrame) -> DataFrame:
@@ -117,8 +140,12 @@ def slice_counts(curated: DataFrame) -> DataFrame:
 
 def partition_slice_counts(spark: SparkSession, data_dir: str, curated_path: str | None = None) -> DataFrame:
     """Slice counts over the curated zone (written from the log first unless a zone is given)."""
-    path = curated_path or _curated_zone_folder(spark, data_dir)
-    return slice_counts(lake.read_curated(spark, path, missing_ok=True))
+    with _curated_zone_at(spark, data_dir, curated_path) as path:
+        counts = slice_counts(lake.read_curated(spark, path, missing_ok=True))
+        if curated_path is not None:
+            return counts
+        # The zone goes when the block ends, so its one row of counts is taken now.
+        return spark.createDataFrame(counts.collect(), counts.schema)
 
 
 REPORT_RESULTS = (
@@ -140,23 +167,24 @@ def analytics_report(
     """The batch analytics report over the curated zone, one CSV folder per result.
 
     Reads the zone with its partition columns and exposes it to SQL as the
-    view ``curated_readings``.  A missing zone raises ``ZoneNotFoundError``
-    unless ``missing_ok``, which gives empty results.  Returns ``result_name,
-    row_count`` for the folders written.
+    view ``curated_readings``.  Without ``curated_path`` the zone is written from
+    the log for this report alone, and zone and view are gone afterwards.  A
+    missing zone raises ``ZoneNotFoundError`` unless ``missing_ok``, which gives
+    empty results.  Returns ``result_name, row_count`` for the folders written.
     """
-    if curated_path is None:
-        curated_path = _curated_zone_folder(spark, data_dir)
-    curated = lake.read_curated(spark, curated_path, missing_ok=missing_ok)
-    curated.createOrReplaceTempView("curated_readings")
-    readings = spark.table("curated_readings")
-    results = {
-        "top_anomaly_hours": aggregates.top_anomaly_hours(aggregates.hourly_anomaly_counts(readings)),
-        "sensor_statistics": aggregates.sensor_statistics(readings),
-        "temperature_daily_evolution": aggregates.temperature_daily_evolution(readings),
-        "partition_slice_counts": slice_counts(readings),
-    }
     out = output_dir or f"{new_run_folder(spark, 'report')}/results"
-    counts = [(name, write_csv(results[name], f"{out}/{name}")) for name in REPORT_RESULTS]
+    with _curated_zone_at(spark, data_dir, curated_path) as path:
+        lake.read_curated(spark, path, missing_ok=missing_ok).createOrReplaceTempView("curated_readings")
+        readings = spark.table("curated_readings")
+        results = {
+            "top_anomaly_hours": aggregates.top_anomaly_hours(aggregates.hourly_anomaly_counts(readings)),
+            "sensor_statistics": aggregates.sensor_statistics(readings),
+            "temperature_daily_evolution": aggregates.temperature_daily_evolution(readings),
+            "partition_slice_counts": slice_counts(readings),
+        }
+        counts = [(name, write_csv(results[name], f"{out}/{name}")) for name in REPORT_RESULTS]
+    if curated_path is None:
+        spark.catalog.dropTempView("curated_readings")
     return spark.createDataFrame(counts, "result_name string, row_count bigint")
 
 
@@ -181,6 +209,7 @@ __all__ = [
     "stream_quarantine_counts",
     "stream_three_zones",
     "batch_zone_backfill",
+    "deduplicated_zone",
     "partition_slice_counts",
     "analytics_report",
     "stream_latest_reading",

@@ -308,3 +308,40 @@ SELECT sensor_source, sensor_type, CAST(event_time AS DATE) AS day,
        avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
 FROM curated GROUP BY 1, 2, 3
 """
+
+# Gaps and islands over each device's readings of one sensor type.
+ANOMALY_INCIDENTS_SQL = CLASSIFIED_CTE + """,
+numbered AS (
+  SELECT *, row_number() OVER device - row_number() OVER same AS island,
+         lead(event_time) OVER device AS next_time
+  FROM curated
+  WINDOW device AS (PARTITION BY sensor_source, sensor_type ORDER BY event_timestamp_ms, topic, "partition", "offset"),
+         same AS (PARTITION BY sensor_source, sensor_type, is_anomaly ORDER BY event_timestamp_ms, topic, "partition", "offset")
+)
+SELECT arg_min(topic, (event_timestamp_ms, topic, "partition", "offset")) AS topic,
+       arg_min("partition", (event_timestamp_ms, topic, "partition", "offset")) AS "partition",
+       arg_min("offset", (event_timestamp_ms, topic, "partition", "offset")) AS "offset",
+       sensor_source, sensor_type, min(event_time) AS started_at, max(event_time) AS last_anomaly_at,
+       arg_max_null(next_time, (event_timestamp_ms, topic, "partition", "offset")) AS resolved_at,
+       count(*) AS readings, min(value) AS min_value, max(value) AS max_value
+FROM numbered WHERE is_anomaly GROUP BY sensor_source, sensor_type, island
+"""
+
+DEVICE_OUTAGES_SQL = CLASSIFIED_CTE + """,
+arrivals AS (
+  SELECT sensor_source, ingestion_time AS silent_from,
+         lead(ingestion_time) OVER (PARTITION BY sensor_source ORDER BY ingestion_time) AS silent_until
+  FROM curated
+),
+measured AS (
+  SELECT *, date_diff('microsecond', silent_from, coalesce(silent_until, (SELECT max(ingestion_time) FROM messages))) / 1e6
+           AS silent_seconds
+  FROM arrivals
+)
+SELECT sensor_source, silent_from, silent_until, silent_seconds FROM measured WHERE silent_seconds > 86400
+"""
+
+# Of readings with equal payloads, the one that reached the log first.
+DEDUPLICATED_READINGS_SQL = CURATED_READINGS_SQL + """
+QUALIFY row_number() OVER (PARTITION BY raw_json ORDER BY ingestion_time, topic, "partition", "offset") = 1
+"""

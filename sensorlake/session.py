@@ -9,6 +9,8 @@ temporary folder would not survive the loss of an executor or the driver.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +61,14 @@ def reliable_checkpoint(df):
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/sensorlake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_run_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh folder like ``new_run_folder``'s that is deleted when the block ends."""
+    folder = new_run_folder(spark, job)
+    try:
+        yield folder
+    finally:
+        made_here = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        made_here.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made_here, True)

@@ -30,6 +30,9 @@ CASES = [
     ("log_tail_scan", batch.log_tail_scan, R.LOG_TAIL_SQL, False),
     ("sensor_catalog", batch.sensor_catalog, R.SENSOR_CATALOG_SQL, False),
     ("device_daily_statistics", batch.device_daily_statistics, R.DEVICE_DAILY_STATISTICS_SQL, False),
+    ("anomaly_incidents", batch.anomaly_incidents, R.ANOMALY_INCIDENTS_SQL, False),
+    ("device_outages", batch.device_outages, R.DEVICE_OUTAGES_SQL, False),
+    ("deduplicated_zone", lake.deduplicated_zone, R.DEDUPLICATED_READINGS_SQL, False),
 ]
 
 DATASETS = ["sf0.001", "odd", "sf0.01"]
