@@ -11,7 +11,3 @@ class InvalidParameterError(SensorLakeError, ValueError):
 
 class ZoneNotFoundError(SensorLakeError, FileNotFoundError):
     """A lake zone that a job reads does not exist (nothing was written yet)."""
-
-
-class RuleSetTooLargeError(SensorLakeError):
-    """The sensor rule table holds more rows than can be compiled into expressions."""

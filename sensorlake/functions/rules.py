@@ -3,25 +3,22 @@
 A rule names a sensor type, its one accepted unit, the physically plausible
 range (both ends included) and optional anomaly thresholds (strict).  The rule
 table is configuration, not data: it holds one row per sensor type and does not
-grow with the readings.  It is read once, checked against ``MAX_RULES``, and
-compiled into ``CASE`` expressions, so validation needs no join and stays inside
-generated code on batch and streaming plans.
+grow with the readings.  It is read once and becomes constant maps from sensor type
+to unit, range and thresholds.  Validation therefore needs no join, and its generated
+code is the same for three sensor types and for thousands, on batch and streaming plans.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.errors import InvalidParameterError, RuleSetTooLargeError
+from sensorlake.errors import InvalidParameterError
 from sensorlake.schemas import RULES_SCHEMA
 
-# A sensor rule table larger than this is refused rather than compiled.
-MAX_RULES = 512
-
 
 @dataclass(frozen=True)
 class SensorRule:
@@ -43,12 +40,10 @@ DEFAULT_RULES = (
 
 
 class SensorRules:
-    """An ordered, bounded set of sensor rules with Column builders."""
+    """An ordered set of sensor rules with Column builders."""
 
     def __init__(self, rules: tuple[SensorRule, ...] | list[SensorRule] = DEFAULT_RULES):
         rules = tuple(rules)
-        if len(rules) > MAX_RULES:
-            raise RuleSetTooLargeError(f"{len(rules)} sensor rules exceed the limit of {MAX_RULES}")
         names = [r.sensor_type for r in rules]
         if len(set(names)) != len(names):
             raise InvalidParameterError("sensor types in the rule set must be unique")
@@ -56,10 +51,8 @@ class SensorRules:
 
     @classmethod
     def from_dataframe(cls, rules_df: DataFrame) -> "SensorRules":
-        """Read a rule table (``sensor_rules`` layout), refusing more than ``MAX_RULES`` rows."""
-        rows = rules_df.select(*RULES_SCHEMA.fieldNames()).limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise RuleSetTooLargeError(f"the sensor rule table holds more than {MAX_RULES} rows")
+        """Read a rule table (``sensor_rules`` layout), one row per sensor type."""
+        rows = rules_df.select(*RULES_SCHEMA.fieldNames()).collect()
         return cls(
             [
                 SensorRule(
@@ -97,15 +90,12 @@ class SensorRules:
 
     # -- Column builders -------------------------------------------------
 
-    def _case(self, sensor: Column, attribute: str, data_type: str) -> Column:
+    def _attribute(self, sensor: Column, attribute: str, data_type: str) -> Column:
+        """The attribute of the sensor's rule, null when it has none."""
         if not self.rules:
             return F.lit(None).cast(data_type)
-        branches = [
-            (sensor == F.lit(r.sensor_type), F.lit(getattr(r, attribute)).cast(data_type))
-            for r in self.rules
-        ]
-        first_cond, first_value = branches[0]
-        return reduce(lambda acc, b: acc.when(b[0], b[1]), branches[1:], F.when(first_cond, first_value))
+        entries = [(F.lit(r.sensor_type), F.lit(getattr(r, attribute)).cast(data_type)) for r in self.rules]
+        return F.try_element_at(F.create_map(*chain.from_iterable(entries)), sensor)
 
     def is_configured(self, sensor: Column) -> Column:
         """Exact, case-sensitive membership in the configured sensor types."""
@@ -114,13 +104,13 @@ class SensorRules:
         return F.coalesce(sensor.isin(*self.sensor_types), F.lit(False))
 
     def unit_of(self, sensor: Column) -> Column:
-        return self._case(sensor, "unit", "string")
+        return self._attribute(sensor, "unit", "string")
 
     def plausible_min(self, sensor: Column) -> Column:
-        return self._case(sensor, "plausible_min", "double")
+        return self._attribute(sensor, "plausible_min", "double")
 
     def plausible_max(self, sensor: Column) -> Column:
-        return self._case(sensor, "plausible_max", "double")
+        return self._attribute(sensor, "plausible_max", "double")
 
     def is_plausible(self, sensor: Column, value: Column) -> Column:
         """Value within the sensor's plausible range, both ends included; NaN is not."""
@@ -136,6 +126,6 @@ class SensorRules:
     def is_anomalous(self, sensor: Column, value: Column) -> Column:
         """Strictly below ``anomaly_below`` or strictly above ``anomaly_above``; a
         missing threshold never fires."""
-        below = F.coalesce(value < self._case(sensor, "anomaly_below", "double"), F.lit(False))
-        above = F.coalesce(value > self._case(sensor, "anomaly_above", "double"), F.lit(False))
+        below = F.coalesce(value < self._attribute(sensor, "anomaly_below", "double"), F.lit(False))
+        above = F.coalesce(value > self._attribute(sensor, "anomaly_above", "double"), F.lit(False))
         return below | above
