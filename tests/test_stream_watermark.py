@@ -48,7 +48,7 @@ def test_watermark_closes_windows_once_across_restarts(spark, scratch):
         if rows:
             spark.createDataFrame(_messages(rows, offset), LOG_SCHEMA).coalesce(1).write.mode("append").parquet(source)
             offset += len(rows)
-        IngestJob(spark, LogSource(path=source), RULES, layout, zones=("consumption",)).run_available(600)
+        IngestJob(spark, LogSource(path=source), RULES, layout, zones=("consumption",)).run_available()
         now = _written(spark, layout.path("consumption"))
         assert now - seen == expected_new
         assert len(lake.read_consumption(spark, layout.path("consumption")).collect()) == len(now)
@@ -60,6 +60,6 @@ def test_pre_epoch_readings_are_not_dropped_in_the_first_batch(spark, scratch):
     rows = [("a", -86400 * 365 * 30), ("a", -86400 * 365 * 30 + 10), ("a", 1000)]
     spark.createDataFrame(_messages(rows, 0), LOG_SCHEMA).write.parquet(source)
     layout = LakeLayout(f"{scratch}/lake")
-    IngestJob(spark, LogSource(path=source), RULES, layout, zones=("consumption",)).run_available(600)
+    IngestJob(spark, LogSource(path=source), RULES, layout, zones=("consumption",)).run_available()
     written = _written(spark, layout.path("consumption"))
     assert ("a", -86400 * 365 * 30, 2) in written
