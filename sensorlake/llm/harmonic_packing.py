@@ -123,7 +123,7 @@ def pack_harmonic(
         tokenizer = worker_tokenizer(tokenizer_json)
         sequences = _Sequences(capacity, TaskContext.get().partitionId())
         for batch in slices(batches, 1000):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts_of(batch)), strict=True):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), map(tokenizer.encode, texts_of(batch)), strict=True):
                 ids = np.append(ids, np.array([end_id], dtype="<u4"))
                 start = 0
                 for length in cut_lengths(len(ids), capacity, slack):

@@ -29,33 +29,35 @@ class CapacityTree:
 
     def __init__(self, capacity: int):
         self.leaves = 1 << capacity.bit_length()
-        self.count = [0] * (2 * self.leaves)
+        self.filled = bytearray(2 * self.leaves)
         self.rows: list[list[int]] = [[] for _ in range(capacity + 1)]
 
     def put(self, free: int, row: int) -> None:
         self.rows[free].append(row)
-        self._change(free, 1)
+        node = free + self.leaves
+        while not self.filled[node]:
+            self.filled[node] = 1
+            node = node >> 1 or 1
 
     def take(self, needed: int) -> tuple[int, int] | None:
         """Remove and return ``(free, row)`` with the least ``free >= needed``."""
-        node = needed + self.leaves
-        if not self.count[node]:
-            while node > 1 and (node & 1 or not self.count[node + 1]):
+        filled, node = self.filled, needed + self.leaves
+        if not filled[node]:
+            while node > 1 and (node & 1 or not filled[node + 1]):
                 node >>= 1
             if node <= 1:
                 return None
             node += 1
             while node < self.leaves:
-                node = 2 * node if self.count[2 * node] else 2 * node + 1
+                node = 2 * node if filled[2 * node] else 2 * node + 1
         free = node - self.leaves
-        self._change(free, -1)
-        return free, self.rows[free].pop()
-
-    def _change(self, free: int, by: int) -> None:
-        node = free + self.leaves
-        while node:
-            self.count[node] += by
-            node >>= 1
+        row = self.rows[free].pop()
+        if not self.rows[free]:
+            filled[node] = 0
+            while node > 1 and not filled[node ^ 1]:
+                node >>= 1
+                filled[node] = 0
+        return free, row
 
 
 def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -70,6 +72,33 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
     return rows
 
 
+def row_batch(rows: list[list[tuple]], first_id: int, capacity: int, pad_id: int) -> pa.RecordBatch:
+    """Rows of pieces ``(doc_id, start, ids)`` as a batch of ``SCHEMA``, numbered from ``first_id``."""
+    doc_ids, doc_starts, ids = zip(*(piece for row in rows for piece in row), strict=True)
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+    bounds = np.cumsum([0, *map(len, rows)])
+    totals = np.add.reduceat(lengths, bounds[:-1])
+    starts = np.cumsum(lengths) - lengths
+    starts -= np.repeat(starts[bounds[:-1]], np.diff(bounds))
+    matrix = np.full((len(rows), capacity), pad_id, dtype="<u4")
+    for line, total, low, high in zip(matrix, totals, bounds[:-1], bounds[1:], strict=True):
+        np.concatenate(ids[low:high], out=line[:total])
+
+    def lists(values: np.ndarray | tuple, offsets: np.ndarray, kind: pa.DataType) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind))
+
+    columns = {
+        "row_id": pa.array(np.arange(first_id, first_id + len(rows))),
+        "input_ids": pa.array([line.tobytes() for line in matrix], pa.binary()),
+        "n_tokens": pa.array(totals, pa.int32()),
+        "cu_seqlens": lists(np.insert(starts, bounds[1:], totals), bounds + np.arange(len(bounds)), pa.int32()),
+        "position_resets": lists(starts, bounds, pa.int32()),
+        "doc_ids": lists(doc_ids, bounds, pa.int64()),
+        "doc_starts": lists(doc_starts, bounds, pa.int64()),
+    }
+    return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+
 def pack_token_rows(
     documents: DataFrame,
     tokenizer_json: str,
@@ -100,21 +129,12 @@ def pack_token_rows(
             nonlocal next_row
             rows = best_fit_decreasing([len(ids) for _, _, ids in pieces], capacity)
             for first in range(0, len(rows), 512):
-                out = []
-                for row in rows[first : first + 512]:
-                    ids = np.full(capacity, pad_id, dtype="<u4")
-                    ends = np.cumsum([0] + [len(pieces[i][2]) for i in row], dtype=np.int32)
-                    ids[: ends[-1]] = np.concatenate([pieces[i][2] for i in row])
-                    out.append({
-                        "row_id": next_row, "input_ids": ids.tobytes(), "n_tokens": int(ends[-1]),
-                        "cu_seqlens": ends, "position_resets": ends[:-1],
-                        "doc_ids": [pieces[i][0] for i in row], "doc_starts": [pieces[i][1] for i in row],
-                    })
-                    next_row += 1
-                yield pa.RecordBatch.from_pylist(out, schema=ARROW_SCHEMA)
+                some = rows[first : first + 512]
+                yield row_batch([[pieces[i] for i in row] for row in some], next_row, capacity, pad_id)
+                next_row += len(some)
 
         for batch in slices(batches, 1000):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts_of(batch)), strict=True):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), map(tokenizer.encode, texts_of(batch)), strict=True):
                 ids = np.append(ids, np.array([end_id], dtype="<u4"))
                 pieces += [(doc_id, start, ids[start : start + capacity]) for start in range(0, len(ids), capacity)]
                 waiting += len(ids)
@@ -124,10 +144,3 @@ def pack_token_rows(
         yield from packed()
 
     return id_and_text(documents).mapInArrow(pack, SCHEMA)
-
-
-ARROW_SCHEMA = pa.schema([
-    ("row_id", pa.int64()), ("input_ids", pa.binary()), ("n_tokens", pa.int32()),
-    ("cu_seqlens", pa.list_(pa.int32())), ("position_resets", pa.list_(pa.int32())),
-    ("doc_ids", pa.list_(pa.int64())), ("doc_starts", pa.list_(pa.int64())),
-])

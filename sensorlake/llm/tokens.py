@@ -1,71 +1,82 @@
-"""Token ids of whole texts, with each distinct word encoded once per worker.
+"""Token ids of whole texts by the byte-pair vocabulary of a tokenizer file.
 
-A byte-level BPE never joins a space in front of a word with the text before it.
-Texts can therefore be cut at single spaces, and the pieces encoded on their
-own, without changing any id.  Words repeat, so most pieces come from a cache.
+The ``tokenizers`` library defines the ids.  For the usual kind of file ``tiktoken`` gives
+the same ids in a third of the time, so it does the bulk of the work.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from array import array
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
+import tiktoken
 
-# A space is a cut unless white space of any kind stands next to it.
-SPACES_TOGETHER = ("  ", "\n ", " \n", "\t ", " \t", "\r ", " \r")
-RARE_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n\t\r"]
-SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-# The cache is emptied when its words hold so many characters.
-CACHED_CHARACTERS = 16_000_000
+# How byte-level vocabularies cut a text into words: contractions, letters, digits, marks, white space.
+WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class CachedTokenizer:
-    """Encodes texts with a byte-level BPE given as the JSON text of its tokenizer file."""
+def byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in a vocabulary file: itself if visible, else one from 256 on."""
+    visible = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def ranked_encoding(tokenizer: dict) -> tiktoken.Encoding | None:
+    """The file's vocabulary for ``tiktoken``, or None unless the ids are certain to be the same.
+
+    They are for plain byte-level files whose ids follow the order of the merges.
+    """
+    model, split = tokenizer["model"], tokenizer.get("pre_tokenizer") or {}
+    plain = (
+        model["type"] == "BPE"
+        and not any(model.get(x) for x in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+        and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+        and not tokenizer.get("normalizer")
+        and all(token["special"] for token in tokenizer.get("added_tokens") or [])
+    )
+    if not plain:
+        return None
+    vocabulary, characters = model["vocab"], byte_characters()
+    merged = [vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+    if merged != list(range(256, 256 + len(merged))) or {vocabulary.get(c, 256) for c in characters} != set(range(256)):
+        return None
+    ranks = {bytes(map(characters.__getitem__, token)): i for token, i in vocabulary.items() if i < 256 + len(merged)}
+    return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
+class TextEncoder:
+    """Encodes texts with a tokenizer given as the JSON text of its file."""
 
     def __init__(self, tokenizer_json: str):
+        self.tokenizer_json = tokenizer_json
+        self.ranked = ranked_encoding(json.loads(tokenizer_json))
+
+    @cached_property
+    def tokenizer(self):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.after_space: dict[str, bytes] = {}
-        self.characters = 0
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text as unsigned 32-bit integers."""
-        if self.characters > CACHED_CHARACTERS:
-            self.after_space.clear()
-            self.characters = 0
-        pieces = [self._pieces(text) for text in texts]
-        known = self.after_space
-        words_here: set[str] = set()
-        for words in pieces:
-            words_here.update(words[1:])
-        unseen = [word for word in words_here if word not in known]
-        self.characters += sum(map(len, unseen))
-        encoded = self.tokenizer.encode_batch_fast([f" {word}" for word in unseen], add_special_tokens=False)
-        # Packed ids take a fraction of the memory of a list, and join faster.
-        known.update(zip(unseen, (array("I", e.ids).tobytes() for e in encoded), strict=True))
-        firsts = self.tokenizer.encode_batch_fast([words[0] for words in pieces], add_special_tokens=False)
-        return [
-            np.frombuffer(b"".join([array("I", first.ids).tobytes(), *map(known.__getitem__, words[1:])]), dtype="<u4")
-            for first, words in zip(firsts, pieces, strict=True)
-        ]
-
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        if text.startswith(" ") or text.endswith(" ") or any(x in text for x in SPACES_TOGETHER) or any(x in text for x in RARE_SPACES):
-            return SINGLE_SPACE.split(text)
-        return text.split(" ")
+        tokenizer = Tokenizer.from_str(self.tokenizer_json)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of ``text`` as unsigned 32-bit integers; special tokens in it are plain text."""
+        if self.ranked:
+            try:
+                return self.ranked.encode_to_numpy(text, disallowed_special=())
+            except ValueError:
+                pass  # About a million blanks in a row exceed what its pattern can match.
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
 
 @cache
-def worker_tokenizer(tokenizer_json: str) -> CachedTokenizer:
-    """This worker's tokenizer, whose cache outlives a task."""
-    return CachedTokenizer(tokenizer_json)
+def worker_tokenizer(tokenizer_json: str) -> TextEncoder:
+    """This worker's encoder, which is built once and outlives a task."""
+    return TextEncoder(tokenizer_json)
 
 
 def read_tokenizer(path: str) -> str:

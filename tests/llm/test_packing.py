@@ -1,3 +1,4 @@
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 from sensorlake.llm.harmonic_packing import cut_lengths, pack_harmonic, per_sequence
 from sensorlake.llm.queries import default_tokenizer
 from sensorlake.llm.token_rows import best_fit_decreasing, pack_token_rows
-from sensorlake.llm.tokens import CachedTokenizer
+from sensorlake.llm.tokens import TextEncoder
 from tests.llm.samples import CLASHING, ODD, documents
 
 
@@ -20,10 +21,20 @@ def plain():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-def test_cached_ids_equal_plain_ones(plain):
-    texts = [t or "" for t in ODD]
-    found = CachedTokenizer(default_tokenizer()).encode(texts + texts)
-    assert [list(ids) for ids in found] == [plain(t) for t in texts] * 2
+def test_ids_equal_those_of_the_tokenizer_file(plain):
+    encoder = TextEncoder(default_tokenizer())
+    assert encoder.ranked
+    long = [" " * 3_000_000 + "x", "a" * 300_000, "\n" * 1000 + "<|endoftext|> it's I'LL ½ \u3000 \u0085x", "\x00\x7f\xad é e\u0301"]
+    for text in [*(t or "" for t in ODD), *long]:
+        assert encoder.encode(text).tolist() == plain(text)
+
+
+def test_vocabularies_with_other_rules_keep_the_tokenizer_files_ids():
+    other = json.loads(default_tokenizer())
+    other["pre_tokenizer"]["add_prefix_space"] = True
+    encoder, expected = TextEncoder(json.dumps(other)), Tokenizer.from_str(json.dumps(other))
+    assert encoder.ranked is None
+    assert encoder.encode("two words").tolist() == expected.encode("two words", add_special_tokens=False).ids
 
 
 def test_cuts_cover_and_fill_their_share():
