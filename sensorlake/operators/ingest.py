@@ -16,7 +16,7 @@ Rejection reasons, in the order they are tested:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions import payload as P
@@ -103,15 +103,14 @@ def parse_readings(log: DataFrame) -> DataFrame:
     return parsed_messages(log).select(*PARSED_COLUMNS)
 
 
-def classify(log: DataFrame, rules: SensorRules) -> DataFrame:
-    """Parsed messages with ``reason``: the first rejection reason, or null when curated."""
-    parsed = parsed_messages(log)
+def rejection(rules: SensorRules) -> Column:
+    """The first reason to reject a parsed message, or null when it is curated."""
     sensor, value = F.col("sensor_type"), F.col("value")
     fields = ["sensor_type", "value", "unit", "event_timestamp_ms", "sensor_source", "producer_anomaly"]
     any_missing = F.lit(False)
     for name in fields:
         any_missing = any_missing | F.col(name).isNull()
-    reason = (
+    return (
         F.when(F.col("malformed"), "malformed")
         .when(any_missing, "missing_field")
         .when(~rules.is_configured(sensor), "invalid_sensor")
@@ -119,7 +118,48 @@ def classify(log: DataFrame, rules: SensorRules) -> DataFrame:
         .when(~rules.has_unit(sensor, F.col("unit")), "invalid_unit")
         .when(F.col("event_time").isNull(), "invalid_time")
     )
-    return parsed.withColumn("reason", reason)
+
+
+def classify(log: DataFrame, rules: SensorRules) -> DataFrame:
+    """Parsed messages with ``reason``: the first rejection reason, or null when curated."""
+    return parsed_messages(log).withColumn("reason", rejection(rules))
+
+
+def archived_log(raw: DataFrame) -> DataFrame:
+    """The messages of a raw zone as the log delivered them."""
+    return raw.select(
+        F.col("message_key").cast("binary").alias("key"),
+        F.col("raw_json").cast("binary").alias("value"),
+        "topic",
+        "partition",
+        "offset",
+        F.col("ingestion_time").alias("timestamp"),
+    )
+
+
+def changed_outcomes(log: DataFrame, old: SensorRules, new: SensorRules) -> DataFrame:
+    """Messages that the ``new`` rules treat differently from the ``old`` ones.
+
+    ``change`` is ``added`` or ``removed`` where only one rule set curates the message, and
+    ``reflagged`` where both do but its anomaly flag differs.  Payloads are parsed once.
+    """
+    sensor, value = F.col("sensor_type"), F.col("value")
+    judged = parsed_messages(log).select(
+        "topic", "partition", "offset", "sensor_type", "value", "event_time",
+        rejection(old).isNull().alias("before"),
+        rejection(new).isNull().alias("after"),
+        old.is_anomalous(sensor, value).alias("flag_before"),
+        new.is_anomalous(sensor, value).alias("flag_after"),
+    )
+    change = (
+        F.when(F.expr("after and not before"), "added")
+        .when(F.expr("before and not after"), "removed")
+        .when(F.expr("before and after and flag_before != flag_after"), "reflagged")
+    )
+    return judged.withColumn("change", change).where("change is not null").select(
+        "topic", "partition", "offset", "change", "sensor_type", "value", "event_time",
+        F.when(F.col("after"), F.col("flag_after")).alias("is_anomaly"),
+    )
 
 
 def reject_reasons(log: DataFrame, rules: SensorRules) -> DataFrame:

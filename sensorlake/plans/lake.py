@@ -6,17 +6,20 @@ shared checkpoint folder and returns what it wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import aggregates, ingest
+from sensorlake.functions.rules import SensorRules
+from sensorlake.operators import aggregates, ingest, lookups
 from sensorlake.plans import zones as Zn
 from sensorlake.plans.inputs import Inputs
+from sensorlake.plans.submissions import publish_readings
 from sensorlake.schemas import CURATED_PARTITIONS
-from sensorlake.session import new_run_folder, temporary_run_folder
+from sensorlake.session import new_run_folder, reliable_checkpoint, temporary_run_folder
 from sensorlake.sources import lake
 from sensorlake.sources.log import LogSource
 from sensorlake.sources.sinks import write_csv, write_partitioned
@@ -188,6 +191,81 @@ def analytics_report(
     return spark.createDataFrame(counts, "result_name string, row_count bigint")
 
 
+def lookup_answers(
+    spark: SparkSession,
+    data_dir: str,
+    curated_path: str | None = None,
+    output_dir: str | None = None,
+    *,
+    as_of: dt.datetime | str | None = "2026-03-01T00:00:00Z",
+    days: int = lookups.DEFAULT_DAYS,
+    limit: int = lookups.DEFAULT_LIMIT,
+    missing_ok: bool = False,
+) -> DataFrame:
+    """Write the lookup service's answers for every configured sensor type as JSON; a summary of each.
+
+    A service run passes ``as_of=None`` for the current time; the default gives repeatable
+    results over recorded data.  Without ``curated_path`` the zone is written from the log
+    for this run alone.  A missing zone raises ``ZoneNotFoundError`` unless ``missing_ok``.
+    """
+    rules = Inputs(spark, data_dir).rules()
+    with _curated_zone_at(spark, data_dir, curated_path) as path:
+        readings = lake.read_curated(spark, path, missing_ok=missing_ok)
+        answers = reliable_checkpoint(lookups.prepared_answers(readings, rules, days, limit, as_of))
+    out = output_dir or f"{new_run_folder(spark, 'lookups')}/answers"
+    answers.write.mode("overwrite").option("ignoreNullFields", "false").json(out)
+    return lookups.answer_summary(answers)
+
+
+def reprocess_with_rules(
+    spark: SparkSession,
+    data_dir: str,
+    new_rules: SensorRules,
+    raw_path: str | None = None,
+    curated_path: str | None = None,
+) -> DataFrame:
+    """Judge the archived messages by ``new_rules`` and return those whose outcome changes.
+
+    Reads the raw zone at ``raw_path``, by default one archived from the log first, and
+    writes the curated zone by the new rules to ``curated_path``, by default a fresh
+    folder.  The zone that the stream keeps stays as it is.
+    """
+    inp, fresh = Inputs(spark, data_dir), new_run_folder(spark, "reprocess")
+    if raw_path is None:
+        raw_path = f"{fresh}/raw"
+        Zn.write_raw_zone(inp.log(), raw_path)
+    archive = ingest.archived_log(lake.read_raw(spark, raw_path))
+    Zn.write_curated_zone(archive, new_rules, curated_path or f"{fresh}/curated")
+    return ingest.changed_outcomes(archive, inp.rules(), new_rules)
+
+
+def publish_and_ingest(spark: SparkSession, data_dir: str, log_folder: str, root: str | None = None) -> DataFrame:
+    """Publish the outbox to the log in ``log_folder``, resume the ingest, and follow each reading.
+
+    The ingest first catches up with the log, so afterwards it takes in only the new
+    messages.  Returns one row per ``reading_id``: messages published, their rows in the raw
+    and curated zones, the reason when rejected and the anomaly flag when curated.
+    """
+    source, zones = LogSource(path=log_folder), ("raw", "curated", "consumption")
+    layout = run_ingest(spark, data_dir, zones, root, source)
+    messages = publish_readings(spark, data_dir, log_folder)
+    run_ingest(spark, data_dir, zones, layout.root, source)
+    key = ["topic", "partition", "offset"]
+    sent = messages.select("reading_id", *key)
+    reasons = ingest.reject_reasons(messages, Inputs(spark, data_dir).rules())
+    raw = lake.read_raw(spark, layout.path("raw")).join(sent, key, "left_semi").groupBy(*key).agg(F.count("*").alias("raw"))
+    curated = lake.read_curated(spark, layout.path("curated")).join(sent, key, "left_semi")
+    curated = curated.groupBy(*key).agg(F.count("*").alias("curated"), F.bool_or("is_anomaly").alias("is_anomaly"))
+    followed = sent.join(reasons, key).join(raw, key, "left").join(curated, key, "left")
+    return followed.groupBy("reading_id").agg(
+        F.count("*").alias("published"),
+        F.coalesce(F.sum("raw"), F.lit(0)).alias("raw_rows"),
+        F.coalesce(F.sum("curated"), F.lit(0)).alias("curated_rows"),
+        F.min("reason").alias("reason"),
+        F.bool_or("is_anomaly").alias("is_anomaly"),
+    )
+
+
 def stream_latest_reading(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the whole log through the live latest-reading query; the final latest table."""
     inp = Inputs(spark, data_dir)
@@ -212,5 +290,8 @@ __all__ = [
     "deduplicated_zone",
     "partition_slice_counts",
     "analytics_report",
+    "lookup_answers",
+    "reprocess_with_rules",
+    "publish_and_ingest",
     "stream_latest_reading",
 ]
