@@ -1,9 +1,10 @@
 """Secrets in text: known patterns, and random-looking strings by their entropy.
 
-Entropy is measured in a window that slides over each long unbroken string, apart
-for hexadecimal digits and for the Base64 alphabet.  A step changes two character
-counts, and the entropy follows from the change, so long strings cost no more per
-character than short ones.
+Entropy is measured in a window that slides over each long unbroken string, with a limit
+for each alphabet: hexadecimal digits, letters of one case, and letters of both.  Long
+words, paths and identifiers reach these limits too, but consist of letter pairs that
+are common in words.  A step changes two character counts and two pairs, and the result
+follows from the change, so long strings cost no more per character than short ones.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from math import log2
+from string import ascii_letters, digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,46 +30,77 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# Strings worth measuring: unbroken and long. Prose words have no digit, so one is asked for too.
+# Strings worth measuring: unbroken and long.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 DIGIT = re.compile(r"[0-9]")
 HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
 WINDOW = 20
-# Bits per character a window must exceed: hexadecimal digits, Base64 alphabet.
-HEX_BITS, BASE64_BITS = 3.0, 3.9
-# Random-looking strings that are no secrets: UUIDs, and repeats of a short pattern.
-ALLOWED = (
-    re.compile(r"(?ai)[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"),
-    re.compile(r"(.{1,8}?)\1{2,}.{0,8}"),
-    re.compile(r"[0-9_+/=-]+"),
+# Bits per character a window must exceed: hexadecimal digits, letters of one case, of both.
+# Of windows of uniformly random characters, at most about 1 in 500 stay below.
+HEX_BITS, ONE_CASE_BITS, BASE64_BITS = 2.75, 3.15, 3.45
+# Random-looking strings that are no secrets: UUIDs, repeats of a short pattern, and numbers.
+UUID = re.compile(r"(?ai)[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}")
+ALLOWED = (re.compile(r"(.{1,8}?)\1{2,}.{0,8}"), re.compile(r"[0-9_+/=-]+"))
+# Each letter with those that often follow it in English, French, German and Spanish words and in names in code.
+FOLLOWERS = (
+    "aabcdgilmnprstu baelo caehiklort daeios eacdefgilmnopqrstuvxz faefior gaer haeiot iacdeglmnoprstvz ja ke ladeilostuy maeiop "
+    "nacdegiostuv oabcdilmnoprstuw paefiloprty qu racdegimorstuy sacehiopstu tacehioprstuyz uabelmnprstx vaei wi xt yp zeu"
 )
 
+
+def pair_scores() -> dict[str, int]:
+    """1 for pairs usual in words and numbers, -1 for other pairs of letters and digits."""
+    scores = {a + b: -1 for a in ascii_letters + digits for b in ascii_letters + digits}
+    scores |= {a + b: 1 for a in digits for b in digits}
+    for first, *following in FOLLOWERS.split():
+        for b in following:
+            scores |= dict.fromkeys((first + b, first.upper() + b, first.upper() + b.upper()), 1)
+    return scores
+
+
+_PAIRS = pair_scores()
 _PART = [0.0] + [n / WINDOW * log2(n / WINDOW) for n in range(1, WINDOW + 1)]
 
 
-def greatest_entropy(text: str) -> float:
-    """The highest Shannon entropy, in bits per character, of any window of ``text``."""
+def windows(text: str) -> Iterator[tuple[float, int]]:
+    """Shannon entropy in bits per character, and sum of pair scores, of each window of ``text``."""
     counts: dict[str, int] = {}
-    entropy = best = 0.0
+    entropy, score = 0.0, 0
     for i, char in enumerate(text):
-        n = counts.get(char, 0)
-        counts[char] = n + 1
-        entropy += _PART[n] - _PART[n + 1]
         if i >= WINDOW:
             gone = text[i - WINDOW]
             n = counts[gone]
             counts[gone] = n - 1
             entropy += _PART[n] - _PART[n - 1]
-        if i >= WINDOW - 1 and entropy > best:
-            best = entropy
-    return best
+            score -= _PAIRS.get(text[i - WINDOW : i - WINDOW + 2], 0)
+        n = counts.get(char, 0)
+        counts[char] = n + 1
+        entropy += _PART[n] - _PART[n + 1]
+        if i:
+            score += _PAIRS.get(text[i - 1 : i + 1], 0)
+        if i >= WINDOW - 1:
+            yield entropy, score
+
+
+def greatest_entropy(text: str) -> float:
+    """The highest entropy of any window of ``text``."""
+    return max((entropy for entropy, _ in windows(text)), default=0.0)
 
 
 def looks_random(text: str) -> bool:
-    """Whether a candidate string is random enough for its character class."""
-    if not DIGIT.search(text) or any(allowed.fullmatch(text) for allowed in ALLOWED):
-        return False
-    return greatest_entropy(text) > (HEX_BITS if HEX_DIGITS.issuperset(text) else BASE64_BITS)
+    """Whether some window of a candidate string, UUIDs aside, is random enough for its alphabet."""
+    return not any(allowed.fullmatch(text) for allowed in ALLOWED) and any(map(_part_looks_random, UUID.split(text)))
+
+
+def _part_looks_random(text: str) -> bool:
+    if HEX_DIGITS.issuperset(text):
+        return bool(DIGIT.search(text)) and greatest_entropy(text) > HEX_BITS
+    for start, (entropy, score) in enumerate(windows(text)):
+        if score <= 0 and entropy > ONE_CASE_BITS:
+            window = text[start : start + WINDOW]
+            if entropy > BASE64_BITS or window.islower() or window.isupper():
+                return True
+    return False
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
