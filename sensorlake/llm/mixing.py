@@ -94,15 +94,23 @@ def mix_sources(documents: DataFrame, *, weights: tuple[int, ...] = (1, 2, 3), m
     return settled.unionByName(split).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
-def mixed_documents(documents: DataFrame, **options) -> DataFrame:
+def mixed_documents(documents: DataFrame, *, whole: bool = False, **options) -> DataFrame:
     """``documents`` as the mix takes them: whole copies as repeated rows, a part as its first words.
 
-    Documents of which the mix takes nothing are left out.  ``doc_id`` has to be unique.
+    With ``whole``, no text is cut: the document at which a source meets its target is taken
+    whole or not at all, whichever lands nearer, so a source misses its target by at most half
+    of that document.  Documents of which the mix takes nothing are left out.  ``doc_id`` has
+    to be unique.
     """
     taken = mix_sources(documents, **options).where("taken > 0").select("doc_id", "size", "taken")
+    if whole:
+        nearest = F.round(F.col("taken") / F.col("size")).cast("long") * F.col("size")
+        taken = taken.withColumn("taken", nearest).where("taken > 0")
     copies = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))
     words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size"))
-    text = F.when(F.col("words") == F.col("size"), F.col("d.text")).otherwise(first_words("d.text", "words"))
+    text = F.col("d.text")
+    if not whole:
+        text = F.when(F.col("words") == F.col("size"), text).otherwise(first_words("d.text", "words"))
     # Inside a struct, no input column can clash with those of the mix.
     mixed = (
         documents.select(F.struct("*").alias("d"))

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from sensorlake.llm.mixing import mix_sources, mixed_documents
@@ -50,6 +52,19 @@ def test_mixed_texts_hold_the_taken_words(rows):
     assert words == taken
 
 
+def test_whole_documents_land_nearest_to_the_targets(rows):
+    mix = {r.doc_id: r for r in mix_sources(rows).collect()}
+    original = {r.doc_id: r for r in rows.collect()}
+    copies = Counter()
+    for row in mixed_documents(rows, whole=True).collect():
+        assert row.text == original[row.doc_id].text
+        copies[row.doc_id] += 1
+    cut = [r for r in mix.values() if r["size"] and r.taken % r["size"]]
+    assert cut
+    for row in mix.values():
+        assert abs(copies[row.doc_id] * row["size"] - row.taken) <= row["size"] / 2
+
+
 def test_sources_without_words_and_no_documents(spark):
     rows = documents(spark, [None, "", " "])
     assert [(r["size"], r.target, r.taken) for r in mix_sources(rows).collect()] == [(0, 0.0, 0)] * 3
