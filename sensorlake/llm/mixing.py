@@ -3,7 +3,8 @@
 Each document is due a number of copies: its source's target over its source's size.
 The whole copies are certain.  For the rest every document gets a rank, its random odds
 divided by its odds of inclusion, and the lowest ranks of each source are taken until
-its target is met.
+its target is met.  Documents of one source have equal odds of inclusion, so within a
+source this is simple random sampling.
 """
 
 from __future__ import annotations
