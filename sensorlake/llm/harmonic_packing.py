@@ -2,8 +2,9 @@
 
 Lengths fall into classes by how many of them fit into one sequence: class ``k``
 holds the lengths above ``capacity / (k + 1)`` and up to ``capacity / k``, and each
-of its sequences takes exactly ``k`` pieces.  Documents are cut so that nearly every
-piece fills its class's share.  Each worker fills its own sequences, so nothing is
+of its sequences takes exactly ``k`` pieces.  The shortest lengths share a last class,
+whose sequences take pieces until the next one no longer fits.  Documents are cut so that
+nearly every piece fills its class's share.  Each worker fills its own sequences, so nothing is
 shuffled; when its input ends it packs the pieces of its unfinished sequences
 together, which leaves one partly filled sequence per worker.
 """
@@ -26,14 +27,14 @@ from sensorlake.llm.tokens import worker_tokenizer
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
-# Pieces that fit at least so often share one class.
+# Pieces that fit at least so often share the last class.
 MOST_PER_SEQUENCE = 64
 # Sequence ids hold the worker's partition number above so many bits.
 SEQUENCE_BITS = 40
 
 
 def per_sequence(length: int, capacity: int) -> int:
-    """How many pieces of this length one sequence takes."""
+    """The class of a length: how many such pieces one sequence takes, or at least takes in the last class."""
     return min(capacity // length, MOST_PER_SEQUENCE)
 
 
@@ -79,13 +80,20 @@ class _Sequences:
         self.capacity = capacity
         self.next_id = worker << SEQUENCE_BITS
         self.open: dict[int, list[tuple]] = defaultdict(list)
+        # Tokens in the last class's open sequence.
+        self.filled = 0
         self.rows: list[tuple] = []
 
     def add(self, piece: tuple) -> None:
         k = per_sequence(piece[2], self.capacity)
+        if k == MOST_PER_SEQUENCE:
+            if self.filled + piece[2] > self.capacity:
+                self.close(self.open.pop(k))
+                self.filled = 0
+            self.filled += piece[2]
         group = self.open[k]
         group.append(piece)
-        if len(group) == k:
+        if len(group) == k < MOST_PER_SEQUENCE:
             self.close(self.open.pop(k))
 
     def close(self, group: list[tuple]) -> None:
@@ -99,6 +107,7 @@ class _Sequences:
         for group in best_fit([piece for group in self.open.values() for piece in group], self.capacity):
             self.close(group)
         self.open.clear()
+        self.filled = 0
 
     def take(self) -> pa.RecordBatch:
         columns = list(zip(*self.rows, strict=True)) or [()] * 7

@@ -66,6 +66,17 @@ def test_harmonic_pieces_restore_every_document(spark, plain):
         assert at <= 2048
 
 
+def test_short_texts_fill_their_sequences(spark):
+    texts = [None, "", "a few short words", "one"] * 1500
+    rows = pack_harmonic(documents(spark, texts).coalesce(1), default_tokenizer()).collect()
+    filled = defaultdict(int)
+    for row in rows:
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+    assert len(rows) == len(texts) and max(filled.values()) <= 2048
+    assert len(filled) <= sum(filled.values()) / (2048 - 32) + 1
+
+
 def test_best_fit_rows_hold_each_piece_once_and_waste_little():
     lengths = [int(x) for x in np.random.default_rng(1).integers(1, 2049, 3000)]
     rows = best_fit_decreasing(lengths, 2048)
