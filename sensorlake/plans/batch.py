@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import aggregates, devices, ingest, lateness, log_scans, lookups
+from sensorlake.operators import aggregates, devices, ingest, lateness, levels, log_scans, lookups, maintenance, timelines
 from sensorlake.plans.inputs import Inputs
 from sensorlake.schemas import RULES_SCHEMA
 
@@ -160,6 +160,43 @@ def device_outages(spark: SparkSession, data_dir: str, min_silence: str = "24 ho
     return devices.device_outages(inp.curated(), inp.log(), min_silence)
 
 
+def site_outage_groups(
+    spark: SparkSession, data_dir: str, min_silence: str = "24 hours", share: float = 0.5
+) -> DataFrame:
+    """Periods in which much of a site was silent at once, as after a failed gateway."""
+    inp = Inputs(spark, data_dir)
+    return maintenance.site_outage_groups(inp.curated(), inp.log(), min_silence, share)
+
+
+def maintenance_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that need a technician, with the reasons."""
+    inp = Inputs(spark, data_dir)
+    rules = inp.rules()
+    flag = rules.is_anomalous(F.col("sensor_type"), F.col("value"))
+    return maintenance.maintenance_worklist(ingest.classify(inp.log(), rules).withColumn("is_anomaly", flag), inp.log())
+
+
+def paired_readings(spark: SparkSession, data_dir: str, max_age: str = "10 minutes") -> DataFrame:
+    """Each temperature reading with the humidity that its device measured last."""
+    return timelines.paired_readings(Inputs(spark, data_dir).curated(), max_age)
+
+
+def time_weighted_means(spark: SparkSession, data_dir: str, max_hold: str = "24 hours") -> DataFrame:
+    """Hourly means per sensor type that do not favour devices which report often."""
+    inp = Inputs(spark, data_dir)
+    return timelines.time_weighted_means(inp.curated(), inp.log(), max_hold)
+
+
+def level_shifts(spark: SparkSession, data_dir: str, threshold: float = levels.DEFAULT_THRESHOLD) -> DataFrame:
+    """Devices whose readings moved to a lastingly different level, as after drift or a bad repair."""
+    return levels.level_shifts(Inputs(spark, data_dir).curated(), threshold)
+
+
+def device_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that are unusual for their own device."""
+    return levels.device_baselines(Inputs(spark, data_dir).curated())
+
+
 # -- lookups ---------------------------------------------------------------------
 # They read the stored curated zone at ``zone`` when given, else the log.
 

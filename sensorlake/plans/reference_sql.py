@@ -345,3 +345,102 @@ SELECT sensor_source, silent_from, silent_until, silent_seconds FROM measured WH
 DEDUPLICATED_READINGS_SQL = CURATED_READINGS_SQL + """
 QUALIFY row_number() OVER (PARTITION BY raw_json ORDER BY ingestion_time, topic, "partition", "offset") = 1
 """
+
+# The humidity measured last by the same device, looked up reading by reading.
+PAIRED_READINGS_SQL = CLASSIFIED_CTE + """,
+paired AS (
+  SELECT t.topic, t."partition", t."offset", t.sensor_source, t.event_time, t.value AS temperature,
+         h.value AS humidity, (t.event_timestamp_ms - h.event_timestamp_ms) / 1000.0::DOUBLE AS humidity_age_seconds,
+         row_number() OVER (PARTITION BY t.topic, t."partition", t."offset"
+                            ORDER BY h.event_timestamp_ms DESC, h.topic DESC, h."partition" DESC, h."offset" DESC) AS place
+  FROM (SELECT * FROM curated WHERE sensor_type = 'temperature') t
+  LEFT JOIN (SELECT * FROM curated WHERE sensor_type = 'humidity') h
+    ON h.sensor_source = t.sensor_source
+   AND h.event_timestamp_ms BETWEEN t.event_timestamp_ms - 600000 AND t.event_timestamp_ms
+)
+SELECT * EXCLUDE (place) FROM paired WHERE place = 1
+"""
+
+# Each value with the time it holds, cut by every hour it touches.
+TIME_WEIGHTED_MEANS_SQL = CLASSIFIED_CTE + """,
+log_end AS (SELECT epoch_us(max(ingestion_time)) AS moment FROM messages),
+held AS (
+  SELECT sensor_source, sensor_type, value, event_timestamp_ms * 1000 AS a,
+         least(event_timestamp_ms * 1000 + 86400000000, (SELECT moment FROM log_end),
+               coalesce(lead(event_timestamp_ms) OVER (PARTITION BY sensor_source, sensor_type
+                 ORDER BY event_timestamp_ms, topic, "partition", "offset") * 1000, 9000000000000000000)) AS b
+  FROM curated
+),
+cut AS (
+  SELECT *, unnest(range(CAST(floor(a / 3600000000.0) AS BIGINT), CAST(ceil(b / 3600000000.0) AS BIGINT))) * 3600000000 AS hour
+  FROM held WHERE b > a
+),
+weighed AS (SELECT *, least(b, hour + 3600000000) - greatest(a, hour) AS w FROM cut)
+SELECT sensor_type, make_timestamp(hour) AS hour_start, sum(value * w) / sum(w) AS mean_value,
+       sum(w) / 1e6 AS device_seconds, count(DISTINCT sensor_source) AS devices
+FROM weighed WHERE w > 0 GROUP BY sensor_type, hour
+"""
+
+# Deviations from the device's mean, summed up reading by reading.
+LEVEL_SHIFTS_SQL = CLASSIFIED_CTE + """,
+device AS (
+  SELECT sensor_source, sensor_type, count(*) AS n, avg(value) AS m, stddev_pop(value) AS s
+  FROM curated GROUP BY ALL HAVING min(value) < max(value)
+),
+summed AS (
+  SELECT c.*, n, m, s, row_number() OVER w AS k, sum(value - m) OVER w AS cusum, lead(event_time) OVER w AS next_time
+  FROM curated c JOIN device USING (sensor_source, sensor_type)
+  WINDOW w AS (PARTITION BY sensor_source, sensor_type ORDER BY event_timestamp_ms, topic, "partition", "offset")
+)
+SELECT sensor_source, sensor_type, next_time AS shifted_at, m + cusum / k AS mean_before,
+       m - cusum / (n - k) AS mean_after, abs(cusum) / (s * sqrt(n)) AS score, n AS observation_count
+FROM summed WHERE k < n
+QUALIFY row_number() OVER (PARTITION BY sensor_source, sensor_type ORDER BY round(abs(cusum), 7) DESC, k) = 1
+    AND abs(cusum) / (s * sqrt(n)) > 1.36
+"""
+
+DEVICE_BASELINES_SQL = CLASSIFIED_CTE + """,
+quartiles AS (
+  SELECT sensor_source, sensor_type, list_sort(list(value)) AS v, len(v) AS n,
+         v[(n + 3) // 4] AS q1, v[(3 * n + 3) // 4] AS q3
+  FROM curated GROUP BY sensor_source, sensor_type
+),
+bounds AS (
+  SELECT sensor_source, sensor_type, round(q1 - 1.5 * (q3 - q1), 6) AS usual_min, round(q3 + 1.5 * (q3 - q1), 6) AS usual_max
+  FROM quartiles
+)
+SELECT topic, "partition", "offset", sensor_source, sensor_type, event_time, value, is_anomaly, usual_min, usual_max
+FROM curated JOIN bounds USING (sensor_source, sensor_type)
+WHERE round(value, 6) < usual_min OR round(value, 6) > usual_max
+"""
+
+# The state of each site at every instant at which a count may change, found by looking at all its outages.
+SITE_OUTAGE_GROUPS_SQL = DEVICE_OUTAGES_SQL.replace(
+    "SELECT sensor_source, silent_from, silent_until, silent_seconds FROM measured WHERE silent_seconds > 86400",
+    """, outage AS (
+  SELECT *, array_to_string(string_split(sensor_source, '-')[:2], '-') AS site FROM measured WHERE silent_seconds > 86400
+),
+device AS (
+  SELECT array_to_string(string_split(sensor_source, '-')[:2], '-') AS site, sensor_source, min(ingestion_time) AS since
+  FROM curated GROUP BY ALL
+),
+instant AS (
+  SELECT site, silent_from AS moment FROM outage UNION SELECT site, silent_until FROM outage WHERE silent_until IS NOT NULL
+  UNION SELECT site, since FROM device
+),
+state AS (
+  SELECT i.site, i.moment,
+         (SELECT count(*) FROM outage o WHERE o.site = i.site AND o.silent_from <= i.moment
+            AND (o.silent_until > i.moment OR o.silent_until IS NULL)) AS silent,
+         (SELECT count(*) FROM device d WHERE d.site = i.site AND d.since <= i.moment) AS known
+  FROM instant i
+),
+judged AS (SELECT *, silent >= 2 AND silent >= 0.5 * known AS out FROM state),
+turned AS (
+  SELECT *, CASE WHEN out AND NOT coalesce(lag(out) OVER w, false) THEN 1 ELSE 0 END AS begins
+  FROM judged WINDOW w AS (PARTITION BY site ORDER BY moment)
+),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY site ORDER BY moment) AS period FROM turned)
+SELECT site, min(moment) AS started_at, min(moment) FILTER (WHERE NOT out) AS ended_at, max(silent) FILTER (WHERE out) AS silent_devices
+FROM numbered WHERE period > 0 GROUP BY site, period""",
+)

@@ -32,6 +32,11 @@ CASES = [
     ("device_daily_statistics", batch.device_daily_statistics, R.DEVICE_DAILY_STATISTICS_SQL, False),
     ("anomaly_incidents", batch.anomaly_incidents, R.ANOMALY_INCIDENTS_SQL, False),
     ("device_outages", batch.device_outages, R.DEVICE_OUTAGES_SQL, False),
+    ("paired_readings", batch.paired_readings, R.PAIRED_READINGS_SQL, False),
+    ("time_weighted_means", batch.time_weighted_means, R.TIME_WEIGHTED_MEANS_SQL, False),
+    ("level_shifts", batch.level_shifts, R.LEVEL_SHIFTS_SQL, False),
+    ("device_baselines", batch.device_baselines, R.DEVICE_BASELINES_SQL, False),
+    ("site_outage_groups", batch.site_outage_groups, R.SITE_OUTAGE_GROUPS_SQL, False),
     ("deduplicated_zone", lake.deduplicated_zone, R.DEDUPLICATED_READINGS_SQL, False),
 ]
 
