@@ -74,7 +74,8 @@ def log_tail_scan(log: DataFrame, n: int = DEFAULT_TAIL) -> DataFrame:
     )
 
 
-def _console_view(log: DataFrame) -> DataFrame:
+def console_view(log: DataFrame) -> DataFrame:
+    """Messages as a console reader shows them, key and payload as text."""
     return log.select(
         key_text_or_null(F.col("key")).alias("key"),
         "partition",
@@ -89,7 +90,7 @@ def log_bounded_scan(log: DataFrame, n: int = DEFAULT_SCAN, start_from: str = "e
     ``start_from='start'`` scans from the beginning of every partition.
     ``start_from='end'`` only counts messages appended after the scan began; on a
     bounded read the end is the current end of every partition, so nothing
-    qualifies.  Use :func:`log_bounded_scan_stream` to wait for new messages.
+    qualifies.  ``sensorlake.streaming.follow.NewMessages`` waits for new messages.
     """
     if n < 1:
         raise InvalidParameterError(f"n must be positive, got {n}")
@@ -99,13 +100,7 @@ def log_bounded_scan(log: DataFrame, n: int = DEFAULT_SCAN, start_from: str = "e
         picked = _offsets_after(log, 0)
     else:
         raise InvalidParameterError(f"start_from must be 'start' or 'end', got {start_from!r}")
-    return _console_view(picked).orderBy("partition", "offset").limit(n)
-
-
-def log_bounded_scan_stream(log_stream: DataFrame) -> DataFrame:
-    """Console view of a log stream; start the stream from the latest offsets to
-    see only new messages, and stop it after ``n`` rows."""
-    return _console_view(log_stream)
+    return console_view(picked).orderBy("partition", "offset").limit(n)
 
 
 def _latest_candidates(log: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ one after another.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.errors import InvalidParameterError
@@ -23,9 +23,27 @@ DEFAULT_TOPIC = "sensor-events"
 BROADCAST_ROWS = 100_000
 
 
+def reading_json() -> Column:
+    """The reading fields as compact JSON, null fields left out.
+
+    Spark writes a value that is not finite as text, which readers would take for a missing
+    number.  Here it is the bare token ``NaN``, or a number too great for a double.
+    """
+
+    def fields(*names: str) -> Column:
+        inner = F.regexp_extract(F.to_json(F.struct(*names)), r"(?s)^\{(.*)\}$", 1)
+        return F.when(inner != "", inner)
+
+    value, place = F.col("value"), READING_FIELDS.index("value")
+    token = F.when(F.isnan(value), "NaN").when(value == float("inf"), "1e999").when(value == float("-inf"), "-1e999")
+    before, after = READING_FIELDS[:place], READING_FIELDS[place + 1 :]
+    around = F.concat_ws(",", fields(*before), F.concat(F.lit('"value":'), token), fields(*after))
+    return F.when(token.isNotNull(), F.concat(F.lit("{"), around, F.lit("}"))).otherwise(F.to_json(F.struct(*READING_FIELDS)))
+
+
 def encode_messages(readings: DataFrame, id_column: str) -> DataFrame:
     """``id, key, value`` with ``value`` the compact JSON bytes of the reading fields."""
-    payload = F.to_json(F.struct(*[F.col(c) for c in READING_FIELDS]))
+    payload = reading_json()
     return readings.select(
         F.col(id_column),
         F.encode(F.col("sensor"), "UTF-8").alias("key"),

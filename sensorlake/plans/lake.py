@@ -25,6 +25,8 @@ from sensorlake.sources.log import LogSource
 from sensorlake.sources.sinks import write_csv, write_partitioned
 from sensorlake.streaming.ingest_job import IngestJob, LakeLayout, zone_row_counts
 from sensorlake.streaming.latest import start_latest_readings
+from sensorlake.streaming.progress import zone_backlog
+from sensorlake.streaming.zones import DEFAULT_TRIGGER
 
 
 def run_ingest(
@@ -83,6 +85,28 @@ def stream_three_zones(spark: SparkSession, data_dir: str, root: str | None = No
     return zone_row_counts(spark, layout, zones)
 
 
+def ingest_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    duration: float | None = None,
+    root: str | None = None,
+    source: LogSource | None = None,
+    trigger: str = DEFAULT_TRIGGER,
+) -> DataFrame:
+    """Run the three-zone ingest for ``duration`` seconds and report what each zone still has to process.
+
+    Without a duration the run ends once the whole log is processed.  A later run with the
+    same ``root`` goes on from there.
+    """
+    inp, layout = Inputs(spark, data_dir), LakeLayout(root or new_run_folder(spark, "lake"))
+    job = IngestJob(spark, source or inp.log_source, inp.rules(), layout, trigger=trigger)
+    if duration is None:
+        job.run_available()
+    else:
+        job.run_for(duration)
+    return reliable_checkpoint(zone_backlog(spark, job.source, [layout.sink(zone) for zone in job.zones]))
+
+
 def batch_zone_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild raw, curated and consumption zones from the whole log in batch; ``zone, rows``."""
     inp = Inputs(spark, data_dir)
@@ -286,6 +310,7 @@ __all__ = [
     "quarantine_zone",
     "stream_quarantine_counts",
     "stream_three_zones",
+    "ingest_backlog",
     "batch_zone_backfill",
     "deduplicated_zone",
     "partition_slice_counts",

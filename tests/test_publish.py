@@ -5,6 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from sensorlake.functions.rules import SensorRules
 from sensorlake.operators import ingest, publish
 from sensorlake.plans import submissions
 from sensorlake.schemas import LOG_SCHEMA
@@ -92,3 +93,17 @@ def test_submit_readings_reports_every_request(spark, scratch):
     for part, offsets in per_part.items():
         assert offsets == list(range(ends[part] + 1, ends[part] + 1 + len(offsets)))
     assert result.where("status <> 201 AND (partition IS NOT NULL OR offset IS NOT NULL)").count() == 0
+
+
+def test_values_that_are_not_finite_are_rejected_as_values(spark):
+    outbox = spark.createDataFrame(
+        [(i, sensor, value, "C", 1771000000000, "a}", False)
+         for i, (sensor, value) in enumerate([("temperature", float("nan")), ("temperature", float("inf")), ("temperature", float("-inf")), (None, float("nan"))])],
+        "reading_id long, sensor string, value double, unit string, timestamp long, source string, anomaly boolean",
+    )
+    rows = publish.publish_readings(outbox, _log(spark))
+    reasons = ingest.reject_reasons(rows, SensorRules()).collect()
+    assert sorted(r.reason for r in reasons) == ["invalid_value"] * 3 + ["missing_field"]
+    values = {r.reading_id: r["value"] for r in rows.collect()}
+    assert values[0] == b'{"sensor":"temperature","value":NaN,"unit":"C","timestamp":1771000000000,"source":"a}","anomaly":false}'
+    assert values[3].startswith(b'{"value":NaN,"unit":"C"')
