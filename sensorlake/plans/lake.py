@@ -18,15 +18,27 @@ from sensorlake.operators import aggregates, ingest, lookups
 from sensorlake.plans import zones as Zn
 from sensorlake.plans.inputs import Inputs
 from sensorlake.plans.submissions import publish_readings
-from sensorlake.schemas import CURATED_PARTITIONS
+from sensorlake.schemas import CURATED_PARTITIONS, CURATED_SCHEMA, RAW_PARTITIONS, RAW_SCHEMA
 from sensorlake.session import new_run_folder, reliable_checkpoint, temporary_run_folder
 from sensorlake.sources import lake
 from sensorlake.sources.log import LogSource
 from sensorlake.sources.sinks import write_csv, write_partitioned
+from sensorlake.streaming.corrections import (
+    REJECT_PARTS,
+    WINDOW_PARTS,
+    MergedParts,
+    closed_windows,
+    merged_rejects,
+    merged_windows,
+    reject_parts,
+    window_parts,
+)
+from sensorlake.streaming.deliveries import FirstDeliveries
 from sensorlake.streaming.ingest_job import IngestJob, LakeLayout, zone_row_counts
 from sensorlake.streaming.latest import start_latest_readings
 from sensorlake.streaming.progress import zone_backlog
-from sensorlake.streaming.zones import DEFAULT_TRIGGER
+from sensorlake.streaming.versions import Versions
+from sensorlake.streaming.zones import DEFAULT_TRIGGER, DEFAULT_WATERMARK, DEFAULT_WINDOW
 
 
 def run_ingest(
@@ -68,14 +80,101 @@ def quarantine_zone(spark: SparkSession, data_dir: str, root: str | None = None)
     return lake.read_quarantine(spark, layout.path("quarantine"), missing_ok=True)
 
 
-def stream_quarantine_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Rejected messages per reason and ingestion day, as the quarantine stream stored them.
+def _versions(spark: SparkSession, root: str | None, name: str) -> Versions:
+    return Versions(spark, f"{root or new_run_folder(spark, 'lake')}/{name}")
+
+
+def stream_quarantine_counts(
+    spark: SparkSession, data_dir: str, root: str | None = None, source: LogSource | None = None
+) -> DataFrame:
+    """Rejected messages per reason and ingestion day, kept up to date while the log streams in.
+
+    Each micro-batch adds its own counts, once, also after a restart with the same ``root``.
+    """
+    inp, versions = Inputs(spark, data_dir), _versions(spark, root, "quarantine_counts")
+    counts = MergedParts(versions, "counts", REJECT_PARTS, merged_rejects)
+
+    def add(log: DataFrame, version: int) -> None:
+        counts.add(reject_parts(ingest.quarantine_rows(log, inp.rules())), version)
+
+    versions.follow((source or inp.log_source).read_stream(spark), add)
+    return counts.read()
+
+
+def corrected_windows(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    source: LogSource | None = None,
+    *,
+    window: str = DEFAULT_WINDOW,
+    watermark: str = DEFAULT_WATERMARK,
+) -> DataFrame:
+    """Window statistics that late readings still correct, for every window the watermark has closed.
+
+    The statistics are those of ``window_statistics``, however the log is cut into
+    micro-batches and runs.
+    """
+    inp, versions = Inputs(spark, data_dir), _versions(spark, root, "corrected")
+    windows = MergedParts(versions, "windows", WINDOW_PARTS, merged_windows)
+
+    def add(log: DataFrame, version: int) -> None:
+        windows.add(window_parts(ingest.curate(log, inp.rules()), window), version)
+
+    versions.follow((source or inp.log_source).read_stream(spark), add)
+    return closed_windows(windows.read(), watermark)
+
+
+def live_deduplication(
+    spark: SparkSession, data_dir: str, root: str | None = None, source: LogSource | None = None, horizon: str = "1 hour"
+) -> DataFrame:
+    """Stream curated readings into a zone that leaves out repeated deliveries; the zone read back.
+
+    A delivery is a repeat when the same payload arrived at most ``horizon`` before it.
+    Payloads are forgotten once the horizon has passed.
+    """
+    inp, versions = Inputs(spark, data_dir), _versions(spark, root, "first_deliveries")
+    zone = FirstDeliveries(versions, horizon)
+    versions.follow(
+        (source or inp.log_source).read_stream(spark), lambda log, version: zone.add(ingest.curate(log, inp.rules()), version)
+    )
+    return zone.read()
+
+
+def transactional_ingest(
+    spark: SparkSession, data_dir: str, root: str | None = None, source: LogSource | None = None
+) -> DataFrame:
+    """Ingest the log so that raw, curated and consumption zones always show the same messages.
 
-    The stream writes each rejected message once, also after a restart, and the counts come
-    from the zone's folders, so they grow with every micro-batch.
+    Returns, for each zone's newest version, its rows and the log messages it accounts for.
+    ``read_common_state`` gives the zones themselves.
     """
-    day = F.make_date("year", "month", "day").alias("ingestion_day")
-    return quarantine_zone(spark, data_dir, root).groupBy("reason", day).agg(F.count(F.lit(1)).alias("messages"))
+    inp, versions = Inputs(spark, data_dir), _versions(spark, root, "common")
+    windows = MergedParts(versions, "windows", WINDOW_PARTS, merged_windows)
+
+    def add(log: DataFrame, version: int) -> None:
+        versions.write(ingest.raw_rows(log), "raw", version, RAW_PARTITIONS)
+        versions.write(ingest.curate(log, inp.rules()), "curated", version, CURATED_PARTITIONS)
+        # Computed from the rows just written, so payloads are parsed once.
+        written = versions.read("curated", CURATED_SCHEMA, since=version, to=version)
+        windows.add(window_parts(written, DEFAULT_WINDOW), version)
+
+    versions.follow((source or inp.log_source).read_stream(spark), add)
+    zones = read_common_state(versions)
+    accounted = zones["raw"].agg(F.count(F.lit(1)).alias("log_messages"))
+    rows = [zones[z].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(z).alias("zone"), "rows") for z in zones]
+    return rows[0].union(rows[1]).union(rows[2]).crossJoin(F.broadcast(accounted))
+
+
+def read_common_state(versions: Versions) -> dict[str, DataFrame]:
+    """The raw, curated and consumption zones as of the newest version that all three have."""
+    last = versions.newest()
+    windows = MergedParts(versions, "windows", WINDOW_PARTS, merged_windows)
+    return {
+        "raw": versions.read("raw", RAW_SCHEMA, to=last),
+        "curated": versions.read("curated", CURATED_SCHEMA, to=last),
+        "consumption": closed_windows(windows.read(), DEFAULT_WATERMARK),
+    }
 
 
 def stream_three_zones(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -309,6 +408,10 @@ __all__ = [
     "consumption_zone",
     "quarantine_zone",
     "stream_quarantine_counts",
+    "corrected_windows",
+    "live_deduplication",
+    "transactional_ingest",
+    "read_common_state",
     "stream_three_zones",
     "ingest_backlog",
     "batch_zone_backfill",
