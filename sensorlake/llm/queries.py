@@ -22,6 +22,7 @@ from sensorlake.llm import (
     toxicity,
     vector_duplicates,
     vector_search,
+    whitening,
 )
 from sensorlake.llm.tokens import read_tokenizer
 
@@ -92,3 +93,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learnt without labels."""
     return quality.score_quality(table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 uncorrelated components of every vector."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
