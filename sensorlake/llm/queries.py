@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import (
+    alignment,
     harmonic_packing,
     html_text,
     mixing,
@@ -27,6 +28,7 @@ from sensorlake.llm import (
 from sensorlake.llm.tokens import read_tokenizer
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,6 +40,12 @@ def default_tokenizer() -> str:
     return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
+def default_pieces() -> bytes:
+    """The sentencepiece model in the same folder."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECES), "rb") as file:
+        return file.read()
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of four fifths of them."""
     documents, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
@@ -98,3 +106,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 32 uncorrelated components of every vector."""
     return whitening.whiten(table(spark, data_dir, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document."""
+    return alignment.align_tokens(table(spark, data_dir, "documents"), default_tokenizer(), default_pieces())
