@@ -18,6 +18,7 @@ from sensorlake.llm import (
     mixing,
     near_duplicates,
     quality,
+    repeated_passages,
     secrets,
     token_rows,
     toxicity,
@@ -111,3 +112,15 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece vocabulary correspond in every document."""
     return alignment.align_tokens(table(spark, data_dir, "documents"), default_tokenizer(), default_pieces())
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    kept = repeated_passages.drop_repeated_passages(table(spark, data_dir, "documents"))
+    return kept.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
