@@ -12,13 +12,16 @@ suffixes that start at anchors are sorted, each followed by what precedes its an
 * A loser tree merges the runs.  It remembers how many bytes the strings have in common
   with the last one it gave out, and never compares these again.
 * Neighbours in the merged order tell which anchors have all their passages repeated, and
-  which have none.  Where only some may be, their digests are counted.
+  which have none.  Where only some may be, digests of the passages are counted.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,8 @@ SAMPLE_EVERY = 256
 # A document: two hashes of its row, so that repeated ids do no harm.
 KEY = ["k1", "k2"]
 FAR = 1 << 62
+# Suffixes with a common anchor that a task compares by itself.
+FAMILY = 4096
 
 
 def spread(length: int) -> int:
@@ -227,45 +232,90 @@ def sort_runs(texts: DataFrame, bounds: list[bytes], length: int) -> DataFrame:
     return bounded_batches(texts).mapInArrow(work, schema)
 
 
+@dataclass
+class Suffix:
+    """A string from an anchor on, with ``left`` bytes from before it at the end, and where it occurs."""
+
+    string: bytes
+    left: int
+    refs: list[tuple[int, int, int]]
+    known: bool  # to occur more than once
+    nearest: int  # bytes that another suffix shares with it at most
+
+    def passages(self, length: int) -> list[bytes]:
+        """The digests of its passages, without the last ones if they reach beyond what others share."""
+        count = min(len(self.string) - length, self.nearest - length + self.left) + 1
+        right = len(self.string) - self.left
+        whole = self.string[right:] + self.string[:right]
+        return [xxhash.xxh3_128_digest(whole[i : i + length]) for i in range(count)]
+
+
+def judge_family(family: list[Suffix], length: int) -> Iterator[list]:
+    """``k1, k2, start, stop`` of repeated bytes, for all suffixes that share an anchor's surroundings."""
+    for suffix in family:
+        if suffix.known:
+            yield from ([k1, k2, start, start + len(suffix.string), None] for k1, k2, start in suffix.refs)
+    if all(suffix.known for suffix in family):
+        return
+    passages = [suffix.passages(length) for suffix in family]
+    counts = Counter(chain.from_iterable(passages))
+    for suffix, digests in zip(family, passages, strict=True):
+        if not suffix.known:
+            [(k1, k2, start)] = suffix.refs
+            again = np.flatnonzero(np.diff([False, *(counts[digest] > 1 for digest in digests), False]))
+            for first, end in again.reshape(-1, 2).tolist():
+                yield [k1, k2, start + first, start + end - 1 + length, None]
+
+
+def undecided(family: list[Suffix], length: int) -> Iterator[list]:
+    """The same for part of a family: passages to count by ``digest`` where only the others can tell.
+
+    Digests without ``k1`` only make others count, as their own passages are known to be repeated.
+    """
+    for suffix in family:
+        if suffix.known:
+            yield from ([k1, k2, start, start + len(suffix.string), None] for k1, k2, start in suffix.refs)
+        k1, k2, start = (None, None, 0) if suffix.known else suffix.refs[0]
+        for i, digest in enumerate(suffix.passages(length)):
+            yield [k1, k2, start + i, start + i + length, digest]
+
+
 def judge_runs(runs: DataFrame, length: int) -> DataFrame:
     """Merge each bucket's runs: ``k1, k2, start, stop`` of repeated bytes, or the ``digest`` of a passage to count.
 
-    Digests without ``k1`` only make others count: their own passages are known to be repeated.
+    Suffixes that share what all passages of an anchor have in common form a family.  A task
+    settles each family by itself, but for those that may go on in the next bucket and those
+    too large for its memory.
     """
     names = [*KEY, "start", "stop", "digest"]
     types = [*[pa.int64()] * 4, pa.binary()]
+    shared_by_all = length - spread(length) + 1
 
     def judge(pieces: list[dict]) -> Iterator[list]:
         merged = merge_runs([unpack_run(p["run"], len(p["size"])) for p in pieces])
         places = [iter(zip(p["k1"], p["k2"], p["start"], p["before"], strict=True)) for p in pieces]
-        current, left, refs, known, nearest = None, 0, [], False, FAR
-
-        def verdict(near: int) -> Iterator[list]:
-            """``near``: how many bytes from the anchor on another suffix shares at most."""
-            if known:
-                for k1, k2, start in refs:
-                    yield [k1, k2, start, start + len(current), None]
-            last = min(len(current) - length, near - length + left)
-            if last >= 0:
-                right = len(current) - left
-                whole = current[right:] + current[:right]
-                k1, k2, start = (None, None, 0) if known else refs[0]
-                for i in range(last + 1):
-                    yield [k1, k2, start + i, start + i + length, xxhash.xxh3_128_digest(whole[i : i + length])]
-
+        family: list[Suffix] = []
+        whole = False  # the bucket's first family may have begun in the one before
         for run, string, shared in merged:
             k1, k2, start, before = next(places[run])
-            if current is not None and shared == len(string) == len(current) and before == left:
-                known = True
+            last = family[-1] if family else None
+            if last and shared == len(string) == len(last.string) and before == last.left:
+                last.known = True
             else:
-                if current is not None:
-                    yield from verdict(max(nearest, shared))
-                    nearest = shared
-                current, left, refs, known = string, before, [], k1 is None
+                if last:
+                    last.nearest = max(last.nearest, shared)
+                if last and shared < shared_by_all:
+                    yield from (judge_family if whole else undecided)(family, length)
+                    family, whole = [], True
+                elif len(family) == FAMILY:
+                    yield from undecided(family, length)
+                    family, whole = [], False
+                family.append(Suffix(string, before, [], k1 is None, shared if last else FAR))
             if k1 is not None:
-                refs.append((k1, k2, start))
-        if current is not None:
-            yield from verdict(FAR)  # its neighbour may lie in the next bucket, as the first one's in the last
+                family[-1].refs.append((k1, k2, start))
+        if family:
+            family[-1].nearest = FAR
+            yield from undecided(family, length)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(pieces: list[dict]) -> Iterator[pa.RecordBatch]:
