@@ -40,6 +40,7 @@ GRAM, CHUNK_BYTES = 8, 4 * 1024 * 1024
 BUCKET, SAMPLES = 200_000, 20_000
 # One in so many anchors may serve as a bound.
 SAMPLE_EVERY = 256
+COMMON = 1000
 # A document: two hashes of its row, so that repeated ids do no harm.
 KEY = ["k1", "k2"]
 FAR = 1 << 62
@@ -366,7 +367,10 @@ def drop_repeated_passages(documents: DataFrame, *, length: int = 400) -> DataFr
     find_anchors(long_enough.select(*KEY, "text"), length).write.parquet(f"{folder}/anchors")
     every = spark.read.parquet(f"{folder}/anchors")
     cores = every.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeated = reliable_checkpoint(every.join(cores, "core", "left_semi").drop("core"))
+    # At most COMMON cores can make up such a share of all anchors, so these fit into every task.
+    frequent = F.broadcast(cores.where(F.col("n") > every.count() / COMMON))
+    seldom = every.join(frequent, "core", "left_anti").join(cores, "core", "left_semi")
+    repeated = reliable_checkpoint(every.join(frequent, "core", "left_semi").union(seldom).drop("core"))
     samples = [r.sample for r in repeated.where("sample is not null").select("sample").orderBy(F.xxhash64("sample")).limit(SAMPLES).collect()]
     buckets = max(1, min(repeated.count() // BUCKET, len(samples)))
     bounds = sorted(set(sorted(map(bytes, samples))[i * len(samples) // buckets] for i in range(1, buckets)))
