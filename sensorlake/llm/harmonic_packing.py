@@ -6,7 +6,8 @@ of its sequences takes exactly ``k`` pieces.  The shortest lengths share a last
 whose sequences take pieces until the next one no longer fits.  Documents are cut so that
 nearly every piece fills its class's share.  Each worker fills its own sequences, so nothing is
 shuffled; when its input ends it packs the pieces of its unfinished sequences
-together, which leaves one partly filled sequence per worker.
+together, which leaves one partly filled sequence per worker.  Where a document is
+repeated, its copies go to different sequences.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ SCHEMA = (
 )
 # Pieces that fit at least so often share the last class.
 MOST_PER_SEQUENCE = 64
+# So many repeated pieces of a class wait for a sequence without them; further ones don't.
+MOST_WAITING = 100
 # Sequence ids hold the worker's partition number above so many bits.
 SEQUENCE_BITS = 40
 
@@ -63,6 +67,8 @@ def best_fit(pieces: list[tuple], capacity: int) -> list[list[tuple]]:
     groups: list[list[tuple]] = []
     for piece in sorted(pieces, key=lambda p: -p[2]):
         at = bisect_left(room, (piece[2], -1))
+        while at < len(room) and any(other[:2] == piece[:2] for other in groups[room[at][1]]):
+            at += 1  # it holds this part of the document already
         if at < len(room):
             left, group = room.pop(at)
         else:
@@ -82,19 +88,33 @@ class _Sequences:
         self.open: dict[int, list[tuple]] = defaultdict(list)
         # Tokens in the last class's open sequence.
         self.filled = 0
+        # The parts of documents that each class's open sequence holds, and repeats of them that wait for the next.
+        self.inside: dict[int, set[tuple]] = defaultdict(set)
+        self.waiting: dict[int, list[tuple]] = defaultdict(list)
         self.rows: list[tuple] = []
 
     def add(self, piece: tuple) -> None:
         k = per_sequence(piece[2], self.capacity)
+        while k == MOST_PER_SEQUENCE and self.filled + piece[2] > self.capacity:
+            self.close_class(k)
+        if piece[:2] in self.inside[k] and len(self.waiting[k]) < MOST_WAITING:
+            self.waiting[k].append(piece)
+            return
+        self.open[k].append(piece)
+        self.inside[k].add(piece[:2])
         if k == MOST_PER_SEQUENCE:
-            if self.filled + piece[2] > self.capacity:
-                self.close(self.open.pop(k))
-                self.filled = 0
             self.filled += piece[2]
-        group = self.open[k]
-        group.append(piece)
-        if len(group) == k < MOST_PER_SEQUENCE:
-            self.close(self.open.pop(k))
+        elif len(self.open[k]) == k:
+            self.close_class(k)
+
+    def close_class(self, k: int) -> None:
+        """Close the class's sequence and begin the next one with the pieces that waited for it."""
+        self.close(self.open.pop(k))
+        del self.inside[k]
+        if k == MOST_PER_SEQUENCE:
+            self.filled = 0
+        for piece in self.waiting.pop(k, []):
+            self.add(piece)
 
     def close(self, group: list[tuple]) -> None:
         offset = 0
@@ -104,9 +124,11 @@ class _Sequences:
         self.next_id += 1
 
     def finish(self) -> None:
-        for group in best_fit([piece for group in self.open.values() for piece in group], self.capacity):
+        left = chain.from_iterable([*self.open.values(), *self.waiting.values()])
+        for group in best_fit(list(left), self.capacity):
             self.close(group)
-        self.open.clear()
+        for pieces in (self.open, self.inside, self.waiting):
+            pieces.clear()
         self.filled = 0
 
     def take(self) -> pa.RecordBatch:

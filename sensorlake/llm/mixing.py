@@ -100,7 +100,8 @@ def mixed_documents(documents: DataFrame, *, whole: bool = False, **options) ->
 
     With ``whole``, no text is cut: the document at which a source meets its target is taken
     whole or not at all, whichever lands nearer, so a source misses its target by at most half
-    of that document.  Documents of which the mix takes nothing are left out.  ``doc_id`` has
+    of that document.  Copies are spread over the result instead of following one another.
+    Documents of which the mix takes nothing are left out.  ``doc_id`` has
     to be unique.
     """
     taken = mix_sources(documents, **options).where("taken > 0").select("doc_id", "size", "taken")
@@ -117,6 +118,7 @@ def mixed_documents(documents: DataFrame, *, whole: bool = False, **options) ->
         documents.select(F.struct("*").alias("d"))
         .join(taken, F.col("d.doc_id") == taken.doc_id)
         .withColumn("copy", F.explode(copies))
+        .repartition(F.xxhash64("d.doc_id", "copy"))
         .withColumn("words", words)
         .withColumn("new_text", text)
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import islice, takewhile
 from math import log2
 from string import ascii_letters, digits
 
@@ -106,7 +107,8 @@ def _part_looks_random(text: str) -> bool:
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """Spans ``(start, kind, end)`` of one text in order; ``kind`` indexes ``KINDS``.
 
-    Entropy spans that overlap a pattern's span are left out, as it is already found.
+    Entropy is measured in what the patterns leave of a string: a key may follow its id
+    without a space.
     """
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
@@ -114,10 +116,13 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     known = sorted((start, end) for start, _, end in found)
     at = 0
     for match in CANDIDATE.finditer(text):
-        while at < len(known) and known[at][1] <= match.start():
+        start, stop = match.span()
+        while at < len(known) and known[at][1] <= start:
             at += 1
-        if (at == len(known) or known[at][0] >= match.end()) and looks_random(match[0]):
-            found.append((match.start(), 3, match.end()))
+        for low, high in (*takewhile(lambda span: span[0] < stop, islice(known, at, None)), (stop, stop)):
+            if low - start >= WINDOW and looks_random(text[start:low]):
+                found.append((start, 3, low))
+            start = max(start, high)
     return sorted(found)
 
 

@@ -11,7 +11,6 @@ import os
 from functools import cache, cached_property
 
 import numpy as np
-import tiktoken
 
 # How byte-level vocabularies cut a text into words: contractions, letters, digits, marks, white space.
 WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -24,7 +23,7 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def ranked_encoding(tokenizer: dict) -> tiktoken.Encoding | None:
+def ranked_encoding(tokenizer: dict):
     """The file's vocabulary for ``tiktoken``, or None unless the ids are certain to be the same.
 
     They are for plain byte-level files whose ids follow the order of the merges.
@@ -43,6 +42,8 @@ def ranked_encoding(tokenizer: dict) -> tiktoken.Encoding | None:
     merged = [vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
     if merged != list(range(256, 256 + len(merged))) or {vocabulary.get(c, 256) for c in characters} != set(range(256)):
         return None
+    import tiktoken
+
     ranks = {bytes(map(characters.__getitem__, token)): i for token, i in vocabulary.items() if i < 256 + len(merged)}
     return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
