@@ -61,7 +61,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, sample: int = 12_00
         rows = sorted(((d, y, x) for b in batches for d, y, x in zip(*(c.to_pylist() for c in b.columns), strict=True)), key=lambda r: r[:2])
         model = fit_ftrl(
             [np.frombuffer(x, np.uint32) for _, _, x in rows], np.array([y for _, y, _ in rows]),
-            alpha=3.0, l1=3.0, l2=0.0, passes=8, least_rows=5,
+            alpha=10.0, l1=6.0, l2=0.0, passes=12, least_rows=3,
         )
         yield pa.RecordBatch.from_arrays(
             [pa.array([x]) for x in (model.features.tobytes(), model.weights.tobytes(), model.bias)], names=["f", "w", "bias"]

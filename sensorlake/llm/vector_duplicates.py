@@ -4,7 +4,7 @@ A filter is a direction made of one random codeword for each half of the rotated
 vector, and takes every vector in the cap around it.  Because the directions form a
 product, the caps a vector lies in are found from its best codewords alone, without
 trying all directions.  Close vectors share caps, so joining on them finds the pairs to
-verify; vectors further apart almost never meet.
+verify; vectors further apart almost never meet.  Equal vectors are compared as one.
 """
 
 from __future__ import annotations
@@ -26,14 +26,14 @@ from sensorlake.session import reliable_checkpoint
 
 # Caps per vector: on average, and at least.  Directions per vector in the table.
 CAPS, LEAST_CAPS, DIRECTIONS = 32, 16, 16
-# A vector's caps combine its so many best codewords of each half.
-BEST_CODEWORDS = 48
 # Members of a group that one task compares with one another.
 BLOCK = 1024
 # Groups below this size are compared by shifting rows instead of by matrix products.
 SMALL_GROUP = 24
 # Rows of a table that may be broadcast; each is two longs.
 BROADCAST_ROWS = 1_000_000
+# At most so many vectors can each be more than this part of all rows.
+COMMON = 1000
 
 
 @cache
@@ -49,19 +49,18 @@ def caps_of(units: np.ndarray, codewords: int) -> list[np.ndarray]:
     """The filter numbers of each unit vector: all caps it lies in, and its nearest ones if these are few."""
     rotation, first, second = codebooks(units.shape[1], codewords)
     height = NormalDist().inv_cdf(1 - min(0.5, CAPS / codewords**2))
-    turned, best = units @ rotation, min(BEST_CODEWORDS, codewords)
-    halves = []
-    for part, book in ((turned[:, : len(first)], first), (turned[:, len(first) :], second)):
-        scores = part @ book
-        top = np.argpartition(-scores, best - 1, axis=1)[:, :best]
-        halves.append((top, np.take_along_axis(scores, top, axis=1)))
-    (a, a_scores), (b, b_scores) = halves
-    sums = (a_scores[:, :, None] + b_scores[:, None, :]).reshape(len(units), -1)
-    least = min(LEAST_CAPS, sums.shape[1])
-    nearest = np.partition(sums, sums.shape[1] - least, axis=1)[:, -least]
-    inside = sums >= np.minimum(height, nearest)[:, None]
-    numbers = (a[:, :, None] * codewords + b[:, None, :]).reshape(len(units), -1)
-    return [row[taken] for row, taken in zip(numbers, inside, strict=True)]
+    turned = units @ rotation
+    least = min(LEAST_CAPS, codewords)
+    found = []
+    for a, b in zip(turned[:, : len(first)] @ first, turned[:, len(first) :] @ second, strict=True):
+        # The nearest directions combine the best codewords of both halves.
+        best = (np.partition(a, -least)[-least:, None] + np.partition(b, -least)[-least:]).ravel()
+        limit = min(height, np.partition(best, -least)[-least])
+        # A codeword matters if the best one of the other half can lift it over the limit.
+        i, j = np.flatnonzero(a + b.max() >= limit), np.flatnonzero(b + a.max() >= limit)
+        at, to = np.nonzero(a[i, None] + b[j] >= limit)
+        found.append(i[at] * codewords + j[to])
+    return found
 
 
 def close_pairs(groups: np.ndarray, blocks: np.ndarray, units: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -91,10 +90,10 @@ def close_pairs(groups: np.ndarray, blocks: np.ndarray, units: np.ndarray, cosin
 
 
 def compare_groups(members: DataFrame, cosine: float) -> DataFrame:
-    """Compare the members (``grp long, vec_id, v``, unit vectors) of each group with one another.
+    """Compare the members (``grp, node, copies, v``, unit vectors) of each group with one another.
 
-    Returns ``vec_id, links, root``: how many close vectors a task found for a vector, and
-    one vector it is connected to.  A group of any size is split into blocks, and every two
+    Returns ``node, links, root``: how many copies of close vectors a task found for a vector,
+    and one vector it is connected to.  A group of any size is split into blocks, and every two
     blocks meet in one task.
     """
     large = reliable_checkpoint(
@@ -102,34 +101,35 @@ def compare_groups(members: DataFrame, cosine: float) -> DataFrame:
     )
     if large.count() <= BROADCAST_ROWS:
         large = F.broadcast(large)
-    own = F.pmod(F.xxhash64("vec_id"), F.coalesce("n", F.lit(1)))
+    own = F.pmod(F.xxhash64("node"), F.coalesce("n", F.lit(1)))
     dealt = (
         members.join(large, "grp", "left")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("n", F.lit(1)) - 1)))
-        .select("grp", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "vec_id", "v")
+        .select("grp", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "copies", "v")
         .repartition("grp", "low", "high")
-        .sortWithinPartitions("grp", "low", "high", "vec_id")
+        .sortWithinPartitions("grp", "low", "high", "node")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ("grp", "low", "high")):
             ends = group_ends(table, ("grp", "low", "high"))
             groups = np.repeat(np.arange(len(ends)), np.diff(np.r_[0, ends]))
-            ids, values = table.column("vec_id").to_numpy(), table.column("v").combine_chunks()
+            ids, values = table.column("node").to_numpy(), table.column("v").combine_chunks()
             width = np.diff(values.offsets.to_numpy())
             units = np.zeros((len(ids), width.max()))
             units[np.arange(width.max()) < width[:, None]] = values.flatten().to_numpy()
             blocks = np.stack([table.column(name).to_numpy() for name in ("own", "low", "high")], axis=1)
             a, b = close_pairs(groups, blocks, units, cosine)
             root = roots(len(ids), a, b)
-            links = np.bincount(np.r_[a, b], minlength=len(ids))
+            copies = table.column("copies").to_numpy()
+            links = np.bincount(np.r_[a, b], weights=np.r_[copies[b], copies[a]], minlength=len(ids)).astype(np.int64)
             some = np.flatnonzero(links)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[some]), pa.array(links[some]), pa.array(ids[root[some]])], names=["vec_id", "links", "root"]
+                [pa.array(ids[some]), pa.array(links[some]), pa.array(ids[root[some]])], names=["node", "links", "root"]
             )
 
-    return bounded_batches(dealt).mapInArrow(compare, "vec_id long, links long, root long")
+    return bounded_batches(dealt).mapInArrow(compare, "node long, links long, root long")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, *, cosine: float = 0.95) -> DataFrame:
@@ -138,13 +138,18 @@ def near_duplicate_vectors(embeddings: DataFrame, *, cosine: float = 0.95) -> Da
     Returns one row per input row: ``vec_id``, the number of other vectors linked to it,
     the smallest ``vec_id`` its links reach, and whether that is itself.  Cosines are taken
     in double precision.  Vectors that are null, empty or zero, or that hold a null or a
-    non-finite component, link with nothing; nor do vectors of different length.  Caps find
-    the groups; links are then counted between all members of a group.
+    non-finite component, link with nothing; nor do vectors of different length.  Rows that
+    repeat an id count as vectors of their own.  Caps find the groups; links are then counted
+    between all members of a group.
     """
-    long_enough = F.exists("embedding", lambda x: x != 0)
-    vectors = embeddings.where(usable("embedding") & long_enough).select(
-        "vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("v")
+    v = F.transform("embedding", lambda x: x.cast("double"))
+    linkable = usable("embedding") & F.exists("embedding", lambda x: x != 0)
+    rows = embeddings.select("vec_id", F.when(linkable, v).alias("v"))
+    rows = rows.select("vec_id", "v", F.xxhash64("v").alias("h1"), F.xxhash64("v", F.lit(1)).alias("h2"))
+    equal = rows.where("v is not null").groupBy("h1", "h2").agg(
+        F.min("vec_id").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("v").alias("v")
     )
+    vectors = reliable_checkpoint(equal.withColumn("node", F.monotonically_increasing_id()))
     codewords = max(64, ceil(sqrt(DIRECTIONS * vectors.count())))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,25 +171,33 @@ def near_duplicate_vectors(embeddings: DataFrame, *, cosine: float = 0.95) -> Da
                         # Vectors of different length get different caps.
                         caps[row], scaled[row] = found * 65_536 + width % 65_536, unit
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("vec_id"), pa.array(scaled), pa.array(caps)],
-                    names=["vec_id", "v", "caps"],
+                    [batch.column("node"), batch.column("copies"), pa.array(scaled), pa.array(caps)],
+                    names=["node", "copies", "v", "caps"],
                 )
 
-    decoded = reliable_checkpoint(bounded_batches(vectors).mapInArrow(decode, "vec_id long, v array<double>, caps array<long>"))
-    by_cap = decoded.select(F.explode("caps").alias("grp"), "vec_id", "v")
-    links = compare_groups(by_cap, cosine).select(F.col("vec_id").alias("a"), F.col("root").alias("b"))
-    components = reliable_checkpoint(connected_components(links))
-    grouped = decoded.join(components, decoded.vec_id == components.id).select(F.col("component_id").alias("grp"), "vec_id", "v")
-    counted = compare_groups(grouped, cosine).groupBy("vec_id").agg(F.sum("links").alias("n_links"))
-    component = F.coalesce("component_id", "vec_id")
-    return (
-        embeddings.select("vec_id")
-        .join(components.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-        .join(counted, "vec_id", "left")
-        .select(
-            "vec_id",
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            component.alias("component_id"),
-            (F.col("vec_id") == component).alias("kept"),
+    decoded = reliable_checkpoint(
+        bounded_batches(vectors.select("node", "copies", "v")).mapInArrow(decode, "node long, copies long, v array<double>, caps array<long>")
+    )
+    by_cap = decoded.select(F.explode("caps").alias("grp"), "node", "copies", "v")
+    links = compare_groups(by_cap, cosine).select(F.col("node").alias("a"), F.col("root").alias("b"))
+    components = reliable_checkpoint(connected_components(links)).select(F.col("id").alias("node"), F.col("component_id").alias("grp"))
+    counted = compare_groups(decoded.join(components, "node").select("grp", "node", "copies", "v"), cosine)
+    placed = (
+        vectors.select("h1", "h2", "node", "least", "copies")
+        .join(components, "node", "left")
+        .join(counted.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .withColumn("grp", F.coalesce("grp", "node"))
+    )
+    smallest = placed.groupBy("grp").agg(F.min("least").alias("component_id"))
+    found = reliable_checkpoint(
+        placed.join(smallest, "grp").select(
+            "h1", "h2", "copies", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
         )
     )
+    # Few vectors can each make up a large share of all rows; these are looked up in every task.
+    common = F.col("copies") > rows.count() / COMMON
+    linked, frequent = rows.where("v is not null").drop("v"), F.broadcast(found.where(common))
+    seldom = linked.join(frequent, ["h1", "h2"], "left_anti").join(found.where(~common), ["h1", "h2"])
+    result = linked.join(frequent, ["h1", "h2"]).unionByName(seldom).select("vec_id", "n_links", "component_id")
+    alone = rows.where("v is null").select("vec_id", F.lit(0).cast("long"), "vec_id")
+    return result.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))

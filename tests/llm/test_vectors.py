@@ -1,10 +1,11 @@
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.llm.vector_duplicates import near_duplicate_vectors
+from sensorlake.llm.vector_duplicates import CAPS, LEAST_CAPS, caps_of, codebooks, near_duplicate_vectors
 from sensorlake.llm.vector_search import top_k
 
 SCHEMA = "vec_id long, embedding array<double>, label int, score double, grp long, n long, block int"
@@ -77,3 +78,25 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
 def test_no_vectors(spark):
     empty = table(spark, [[1.0]]).where("false")
     assert top_k(empty, empty).count() == near_duplicate_vectors(empty).count() == 0
+
+
+@pytest.mark.parametrize("codewords", [8, 64, 4000])
+def test_all_caps_are_found(codewords):
+    units = np.random.default_rng(8).standard_normal((12, 20))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    rotation, first, second = codebooks(20, codewords)
+    height = NormalDist().inv_cdf(1 - min(0.5, CAPS / codewords**2))
+    for unit, caps in zip(units, caps_of(units, codewords), strict=True):
+        turned = unit @ rotation
+        scores = ((turned[:10] @ first)[:, None] + turned[10:] @ second).ravel()
+        limit = min(height, np.partition(scores, -min(LEAST_CAPS, codewords))[-min(LEAST_CAPS, codewords)])
+        assert abs(len(caps) - (scores >= limit).sum()) <= 1 and (scores[caps] >= limit - 1e-9).all()
+
+
+def test_copies_count_as_links_without_being_compared(spark):
+    one = [0.5, -1.0, 2.0, 0.25]
+    near, other = [0.5, -1.0, 2.0, 0.3], [-1.0, 0.0, 0.0, 0.0]
+    copies = spark.range(5, 100_005).select(F.col("id").alias("vec_id"), F.array(*map(F.lit, one)).alias("embedding"))
+    few = spark.createDataFrame([(3, near), (3, near), (4, other), (2, None), (2, [0.0] * 4)], "vec_id long, embedding array<double>")
+    found = near_duplicate_vectors(copies.union(few)).groupBy("n_links", "component_id", "kept").count().collect()
+    assert {tuple(r) for r in found} == {(100_001, 3, False, 100_000), (100_001, 3, True, 2), (0, 4, True, 1), (0, 2, True, 2)}
