@@ -18,10 +18,11 @@ from sensorlake.operators import aggregates, ingest, lookups
 from sensorlake.plans import zones as Zn
 from sensorlake.plans.inputs import Inputs
 from sensorlake.plans.submissions import publish_readings
-from sensorlake.schemas import CURATED_PARTITIONS, CURATED_SCHEMA, RAW_PARTITIONS, RAW_SCHEMA
+from sensorlake.schemas import CONSUMPTION_SCHEMA, CURATED_PARTITIONS, CURATED_SCHEMA, RAW_PARTITIONS, RAW_SCHEMA
 from sensorlake.session import new_run_folder, reliable_checkpoint, temporary_run_folder
 from sensorlake.sources import lake
 from sensorlake.sources.log import LogSource
+from sensorlake.sources.merged import DEFAULT_TARGET_SIZE, MergedFiles
 from sensorlake.sources.sinks import write_csv, write_partitioned
 from sensorlake.streaming.corrections import (
     REJECT_PARTS,
@@ -206,6 +207,20 @@ def ingest_backlog(
     return reliable_checkpoint(zone_backlog(spark, job.source, [layout.sink(zone) for zone in job.zones]))
 
 
+def compact_zones(spark: SparkSession, root: str, target_size: int = DEFAULT_TARGET_SIZE) -> DataFrame:
+    """Merge the small files that the three-zone ingest left in the lake at ``root``.
+
+    Returns ``zone, rows, files_before, files_after``: the rows a reader finds afterwards and
+    the data files it uses before and after.  The ingest may go on at any time.
+    """
+    layout, counts = LakeLayout(root), []
+    for zone, schema in (("raw", RAW_SCHEMA), ("curated", CURATED_SCHEMA), ("consumption", CONSUMPTION_SCHEMA)):
+        files = MergedFiles(spark, layout.path(zone), schema)
+        before, after = files.merge(layout.sink(zone).partitions, target_size)
+        counts.append((zone, files.read().count(), before, after))
+    return spark.createDataFrame(counts, "zone string, rows bigint, files_before bigint, files_after bigint")
+
+
 def batch_zone_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild raw, curated and consumption zones from the whole log in batch; ``zone, rows``."""
     inp = Inputs(spark, data_dir)
@@ -414,6 +429,7 @@ __all__ = [
     "read_common_state",
     "stream_three_zones",
     "ingest_backlog",
+    "compact_zones",
     "batch_zone_backfill",
     "deduplicated_zone",
     "partition_slice_counts",

@@ -9,7 +9,7 @@ from sensorlake.operators import publish, submissions
 from sensorlake.plans.inputs import Inputs
 from sensorlake.schemas import LOG_SCHEMA
 from sensorlake.session import new_run_folder, reliable_checkpoint
-from sensorlake.sources.lake import zone_exists
+from sensorlake.sources.paths import path_exists
 from sensorlake.sources.log import LogSource
 
 
@@ -41,7 +41,7 @@ def append_to_log(spark: SparkSession, readings: DataFrame, inp: Inputs, log_fol
     where readers of the log find them.  Without a folder a fresh one is used.
     """
     log, folder = inp.log(), log_folder or f"{new_run_folder(spark, 'publish')}/log"
-    if zone_exists(spark, folder):
+    if path_exists(spark, folder):
         log = log.unionByName(LogSource(path=folder).read(spark))
     messages = reliable_checkpoint(publish.assign_partitions_and_offsets(readings, log, id_column))
     messages.select(*LOG_SCHEMA.fieldNames()).write.mode("append").parquet(folder)

@@ -7,13 +7,8 @@ from pyspark.sql.types import StructType
 
 from sensorlake.errors import ZoneNotFoundError
 from sensorlake.schemas import CONSUMPTION_SCHEMA, CURATED_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA
-
-
-def zone_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+from sensorlake.sources.merged import MergedFiles
+from sensorlake.sources.paths import path_exists
 
 
 def read_zone(
@@ -22,14 +17,14 @@ def read_zone(
     """A zone read with its partition columns and an explicit schema.
 
     Folders a stream writes are read through the stream's commit log, so only
-    committed files count.  A missing zone raises ``ZoneNotFoundError``, or
+    committed files count, and where files were merged the merged ones are read.  A missing zone raises ``ZoneNotFoundError``, or
     gives an empty frame when ``missing_ok``.
     """
-    if not zone_exists(spark, path):
+    if not path_exists(spark, path):
         if missing_ok:
             return spark.createDataFrame([], schema)
         raise ZoneNotFoundError(f"no lake zone at {path}")
-    return spark.read.schema(schema).parquet(path)
+    return MergedFiles(spark, path, schema).read()
 
 
 def read_raw(spark: SparkSession, path: str, *, missing_ok: bool = False) -> DataFrame:

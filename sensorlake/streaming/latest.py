@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators import log_scans
-from sensorlake.sources.lake import zone_exists
+from sensorlake.sources.paths import path_exists
 
 LATEST_SCHEMA = (
     "sensor_type string, event_json string, event_timestamp_ms bigint, "
@@ -56,7 +56,7 @@ class LatestReadingsSink:
 
     def _list_versions(self, spark: SparkSession) -> list[int]:
         path = f"{self.root}/latest"
-        if not zone_exists(spark, path):
+        if not path_exists(spark, path):
             return []
         jvm = spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -77,7 +77,7 @@ class LatestReadingsSink:
 
     def changes(self, spark: SparkSession) -> DataFrame:
         path = f"{self.root}/changes"
-        if not zone_exists(spark, path):
+        if not path_exists(spark, path):
             return spark.createDataFrame([], LATEST_SCHEMA + ", batch_id bigint")
         return spark.read.parquet(path)
 

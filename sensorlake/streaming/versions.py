@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.sources.lake import zone_exists
+from sensorlake.sources.paths import path_exists
 from sensorlake.sources.sinks import write_partitioned
 
 
@@ -55,7 +55,7 @@ class Versions:
     def read(self, table: str, schema: StructType, *, since: int = 0, to: int | None = None) -> DataFrame:
         """The rows that the published versions from ``since`` up to ``to`` added to a table."""
         path, last = f"{self.root}/{table}", self.newest() if to is None else to
-        if last < since or not zone_exists(self.spark, path):
+        if last < since or not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(StructType([*schema.fields]).add("version", "long")).parquet(path)
         return rows.where(F.col("version").between(since, last)).drop("version")
