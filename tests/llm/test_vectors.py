@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.llm.vector_duplicates import CAPS, LEAST_CAPS, caps_of, codebooks, near_duplicate_vectors
-from sensorlake.llm.vector_search import top_k
+from sensorlake.llm.vector_search import approximate, score_bounds, top_k
 
 SCHEMA = "vec_id long, embedding array<double>, label int, score double, grp long, n long, block int"
 
@@ -52,6 +52,36 @@ def test_top_k_of_huge_components_and_ties(spark):
     assert sorted((r["rank"], r.vec_id, r.score) for r in rows) == [(1, 1, min(first, 2**63 - 1)), (2, 2, min(first, 2**63 - 1))]
 
 
+def test_bounds_hold_every_score():
+    rng = np.random.default_rng(5)
+    vectors = np.floor(64 * rng.standard_normal((500, 24)) * np.r_[[1e7], np.ones(23)])
+    queries = np.floor(64 * rng.standard_normal((40, 24)))
+    low, high = score_bounds(queries, *approximate(vectors))
+    scores = queries @ vectors.T
+    assert (low <= scores).all() and (scores <= high).all()
+
+
+def test_top_k_over_many_parts_and_groups(spark, monkeypatch):
+    import sensorlake.llm.vector_search as module
+
+    monkeypatch.setattr(module, "SCANNED", 100)
+    monkeypatch.setattr(module, "QUERY_BYTES", 2000)
+    vectors = np.random.default_rng(6).integers(-3, 4, (900, 6)).astype(float)
+    data = table(spark, vectors.tolist())
+    found = {}
+    for row in top_k(data, data.where("vec_id % 20 = 0"), k=5, scale=1).collect():
+        found.setdefault(row.query_id, []).append((row["rank"], -row.score, row.vec_id))
+    for q in range(0, 900, 20):
+        scores = sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:5]
+        assert sorted(found[q]) == [(r, *s) for r, s in enumerate(scores, 1)]
+
+
+def test_top_k_of_shared_ids(spark):
+    data = spark.createDataFrame([(1, [1.0]), (1, [2.0]), (2, [3.0]), (2, [3.0]), (4, [1e308])], "vec_id long, embedding array<double>")
+    rows = top_k(data, data.where("vec_id = 1"), k=3, scale=1).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in rows) == [(1, 4, 2**63 - 1), (2, 2, 3), (3, 2, 3)]
+
+
 def test_vector_groups_equal_brute_force(spark, vectors):
     unit = {i: np.array(v) / np.linalg.norm(v) for i, v in enumerate(vectors) if usable(v) and any(v or [])}
     near = {i: {j for j in unit if j != i and len(unit[i]) == len(unit[j]) and unit[i] @ unit[j] >= 0.95} for i in unit}
