@@ -3,8 +3,8 @@
 Each document is due a number of copies: its source's target over its source's size.
 The whole copies are certain.  For the rest every document gets a rank, its random odds
 divided by its odds of inclusion, and the lowest ranks of each source are taken until
-its target is met.  Documents of one source have equal odds of inclusion, so within a
-source this is simple random sampling.
+its target is met.  Shorter documents are likelier to be included, so that a source's
+words come from more documents and depend less on a few long ones.
 """
 
 from __future__ import annotations
@@ -22,7 +22,11 @@ from sensorlake.session import reliable_checkpoint
 WORD = r"[^\x20\x09-\x0D]++"
 # Ranks are cut into so many slices per source; only the slice where a target is met is sorted.
 SLICES = 4096
-# Sources that may be broadcast; each is a name and two numbers.
+# Words at which a document counts as half long.
+HALF_LONG = 500
+# Probabilities keep this distance from 0 and 1.
+NO_ODDS = 1e-12
+# Sources that may be broadcast; each is a name and a few numbers.
 BROADCAST_ROWS = 100_000
 
 
@@ -45,7 +49,23 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> Dat
     level = (F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum("weight").over(after)
     levelled = weighed.withColumn("level", level)
     final = F.max(F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.col("level"))).over(everything)
-    return levelled.withColumn("target", F.least("cap", F.coalesce(F.col("weight") * final, "cap"))).select("source", "source_size", "target")
+    return levelled.withColumn("target", F.least("cap", F.coalesce(F.col("weight") * final, "cap"))).select(*sizes.columns, "target")
+
+
+def length_of(size: Column) -> Column:
+    """How long a document is, from 0 to below 1."""
+    return size / (size + HALF_LONG)
+
+
+def inclusion(share: Column, length: Column, source_length: Column) -> Column:
+    """A document's probability of inclusion where its source is due ``share`` of its words.
+
+    ``source_length`` is the source's mean length, weighted by words.  So the expected words
+    are those due, and for a share between 0 and 1 every probability lies there too.
+    """
+    exact = share + share * (1 - share) * (source_length - length)
+    # Rounding may reach the ends, where there are no odds.
+    return F.greatest(F.lit(NO_ODDS), F.least(F.lit(1 - NO_ODDS), exact))
 
 
 def uniform(seed: int, *columns: str) -> Column:
@@ -64,20 +84,22 @@ def mix_sources(documents: DataFrame, *, weights: tuple[int, ...] = (1, 2, 3), m
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = reliable_checkpoint(documents.select("doc_id", "source", size.alias("size"), F.monotonically_increasing_id().alias("at")))
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = reliable_checkpoint(source_targets(sources, weights, most)).select(F.col("source").alias("s"), "source_size", "target")
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * length_of(F.col("size"))).alias("long_words"))
+    targets = reliable_checkpoint(source_targets(sources, weights, most)).select(F.col("source").alias("s"), "source_size", "long_words", "target")
     if targets.count() <= BROADCAST_ROWS:
         targets = F.broadcast(targets)
     due = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     share, odds = F.col("due") - F.col("whole"), F.col("u") / (1 - F.col("u"))
+    included = inclusion(share, length_of(F.col("size")), F.col("long_words") / F.greatest("source_size", F.lit(1)))
     ranked = (
         sized.join(targets, F.col("source").eqNullSafe(F.col("s")))
         .withColumn("due", due)
         .withColumn("whole", F.least(F.floor("due"), F.lit(most)))
         .withColumn("u", uniform(seed, "doc_id"))
-        .withColumn("rank", F.when(share > 0, odds / (share / (1 - share))))
-        # Ranks rise with u within a source, so equal slices of u are slices of the ranking.
-        .withColumn("slice", F.floor(F.col("u") * SLICES))
+        .withColumn("included", included)
+        .withColumn("rank", F.when(share > 0, odds / (F.col("included") / (1 - F.col("included")))))
+        # Maps the ranking to 0 to 1 in order, with the expected end of the selection in the middle.
+        .withColumn("slice", F.coalesce(F.floor(F.col("rank") / (1 + F.col("rank")) * SLICES), F.lit(0)))
         .withColumn("open", F.round("target").cast("long") - F.col("whole") * F.col("source_size"))
         .select("doc_id", "at", "size", "s", "source_size", "target", "whole", "rank", "slice", "open")
     )

@@ -1,8 +1,9 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from sensorlake.llm.mixing import mix_sources, mixed_documents
+from sensorlake.llm.mixing import inclusion, mix_sources, mixed_documents
 from tests.llm.samples import CLASHING, ODD, documents, prose
 
 
@@ -69,3 +70,24 @@ def test_sources_without_words_and_no_documents(spark):
     rows = documents(spark, [None, "", " "])
     assert [(r["size"], r.target, r.taken) for r in mix_sources(rows).collect()] == [(0, 0.0, 0)] * 3
     assert mix_sources(rows.where("false")).count() == mixed_documents(rows).count() == 0
+
+
+def test_documents_are_included_with_their_probabilities(spark):
+    """400 sources with the same documents, due half of their words or one and a half times as many."""
+    sizes = [5, 50, 500, 1500]
+    texts = [(n, " ".join(["word"] * size), f"s{n // 40:03d}") for n in range(16_000) for size in [sizes[n % 4]]]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    taken = {size: 0.0 for size in sizes}
+    for row in mix_sources(rows, weights=(1, 3)).collect():
+        taken[row["size"]] += (row.taken / row["size"]) % 1 or float(row.taken / row["size"] == (2 if row.target > row.source_size else 1))
+    length = {size: size / (size + 500) for size in sizes}
+    mean = sum(size * length[size] for size in sizes) / sum(sizes)
+    for size in sizes:
+        assert taken[size] / 4000 == pytest.approx(0.5 + 0.25 * (mean - length[size]), abs=0.03)
+    assert taken[5] > 1.2 * taken[1500]
+
+
+def test_shares_next_to_the_ends_have_odds(spark):
+    shares = spark.createDataFrame([(1e-16,), (1e-9,), (1 - 1e-9,), (1 - 1e-16,)], "share double")
+    found = shares.select(inclusion(F.col("share"), F.lit(0.01), F.lit(0.99)).alias("p"), inclusion(F.col("share"), F.lit(0.99), F.lit(0.01)).alias("q"))
+    assert all(0 < p < 1 and 0 < q < 1 for p, q in found.collect())
