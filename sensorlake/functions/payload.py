@@ -94,43 +94,43 @@ def _is_stand_in(value: Column, type_name: Column, nan_patched: Column) -> Colum
     )
 
 
-def number_field(variant: Column, name: str, nan_patched: Column) -> Column:
+def as_number(value: Column, type_name: Column, nan_patched: Column) -> Column:
     """A JSON number as a double, NaN for the token NaN; other JSON types give null."""
-    value = field(variant, name)
-    kind = json_type(value)
-    return F.when(_is_stand_in(value, kind, nan_patched), F.lit(float("nan"))).when(
-        is_number_type(kind), F.try_variant_get(value, "$", "double")
+    return F.when(_is_stand_in(value, type_name, nan_patched), F.lit(float("nan"))).when(
+        is_number_type(type_name), F.try_variant_get(value, "$", "double")
     )
 
 
-def integer_field(variant: Column, name: str) -> Column:
+def as_integer(value: Column, type_name: Column) -> Column:
     """A JSON integer as a bigint; fractions, exponents, strings and others give null."""
-    value = field(variant, name)
-    return F.when(is_integer_type(json_type(value)), F.try_variant_get(value, "$", "bigint"))
+    return F.when(is_integer_type(type_name), F.try_variant_get(value, "$", "bigint"))
 
 
-def boolean_field(variant: Column, name: str) -> Column:
+def as_boolean(value: Column, type_name: Column) -> Column:
     """A JSON boolean; every other JSON type gives null."""
+    return F.when(type_name == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
+
+
+def as_text(value: Column, type_name: Column, nan_patched: Column) -> Column:
+    """A JSON string as text, or the text of a JSON number; null for other JSON types."""
+    return F.when(_is_stand_in(value, type_name, nan_patched), F.lit("NaN")).when(
+        (type_name == "STRING") | is_number_type(type_name), F.try_variant_get(value, "$", "string")
+    )
+
+
+def number_field(variant: Column, name: str, nan_patched: Column) -> Column:
     value = field(variant, name)
-    return F.when(json_type(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
+    return as_number(value, json_type(value), nan_patched)
 
 
-def text_field(variant: Column, name: str, nan_patched: Column) -> Column:
-    """A JSON string as text, or the text of a JSON number; null for other JSON types.
+def integer_field(variant: Column, name: str) -> Column:
+    value = field(variant, name)
+    return as_integer(value, json_type(value))
 
-    Converting to text first and checking the JSON type only when the text
-    could stem from a boolean, object or array keeps the common path to one
-    extraction per field.
-    """
+
+def text_field(variant: Column, name: str, nan_patched: Column) -> Column:
     value = field(variant, name)
-    text = F.try_variant_get(value, "$", "string")
-    kind = json_type(value)
-    ambiguous = text.isin("true", "false") | text.startswith("{") | text.startswith("[")
-    return (
-        F.when(nan_patched & _is_stand_in(value, kind, nan_patched), F.lit("NaN"))
-        .when(ambiguous & ~((kind == "STRING") | is_number_type(kind)), F.lit(None).cast("string"))
-        .otherwise(text)
-    )
+    return as_text(value, json_type(value), nan_patched)
 
 
 def string_only_field(variant: Column, name: str) -> Column:

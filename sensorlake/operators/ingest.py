@@ -24,7 +24,7 @@ from sensorlake.functions.columns import with_evaluated
 from sensorlake.functions.rules import SensorRules
 from sensorlake.functions.text import binary_text
 from sensorlake.functions.time import date_parts, event_time_from_ms
-from sensorlake.schemas import column_names, CURATED_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA
+from sensorlake.schemas import column_names, CURATED_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, READING_FIELDS
 
 RAW_SOURCE_TAG = "kafka"
 CURATED_DOMAIN = "iot"
@@ -80,20 +80,25 @@ def parsed_messages(log: DataFrame) -> DataFrame:
     """Envelope plus the six typed reading fields, ``event_time`` and ``malformed``."""
     env = decode_envelope(log)
     staged = P.attach_payload(env, "raw_json")
-    v, patched = F.col("_payload"), F.col("_nan_patched")
-    obj = P.is_object(v, F.col("raw_json"))
+    obj = P.is_object(F.col("_payload"), F.col("raw_json"))
+    # Each field and its JSON type are read once.  Repeated in the expressions below, they would
+    # make the generated code too long for the JVM to compile, and parsing several times slower.
+    values = {f"_{name}": F.when(obj, P.field(F.col("_payload"), name)) for name in READING_FIELDS}
+    split = with_evaluated(staged, {"malformed": ~obj} | values, keep=[*env.columns, "_nan_patched"])
+    typed = with_evaluated(split, {f"{name}_type": P.json_type(F.col(name)) for name in values})
+    sensor, value, unit, timestamp, source, anomaly = ((F.col(name), F.col(f"{name}_type")) for name in values)
+    patched = F.col("_nan_patched")
     fields = with_evaluated(
-        staged,
+        typed,
         {
-            "malformed": ~obj,
-            "sensor_type": F.when(obj, P.text_field(v, "sensor", patched)),
-            "value": F.when(obj, P.number_field(v, "value", patched)),
-            "unit": F.when(obj, P.text_field(v, "unit", patched)),
-            "event_timestamp_ms": F.when(obj, P.integer_field(v, "timestamp")),
-            "sensor_source": F.when(obj, P.text_field(v, "source", patched)),
-            "producer_anomaly": F.when(obj, P.boolean_field(v, "anomaly")),
+            "sensor_type": P.as_text(*sensor, patched),
+            "value": P.as_number(*value, patched),
+            "unit": P.as_text(*unit, patched),
+            "event_timestamp_ms": P.as_integer(*timestamp),
+            "sensor_source": P.as_text(*source, patched),
+            "producer_anomaly": P.as_boolean(*anomaly),
         },
-        keep=env.columns,
+        keep=[*env.columns, "malformed"],
     )
     return fields.withColumn("event_time", event_time_from_ms(F.col("event_timestamp_ms")))
 
@@ -122,7 +127,7 @@ def rejection(rules: SensorRules) -> Column:
 
 def classify(log: DataFrame, rules: SensorRules) -> DataFrame:
     """Parsed messages with ``reason``: the first rejection reason, or null when curated."""
-    return parsed_messages(log).withColumn("reason", rejection(rules))
+    return with_evaluated(parsed_messages(log), {"reason": rejection(rules)})
 
 
 def archived_log(raw: DataFrame) -> DataFrame:

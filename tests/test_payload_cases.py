@@ -5,10 +5,11 @@ The payloads below are made up for the test; some are deliberately corrupted.
 
 import datetime as dt
 import math
+import re
 
 import pytest
 
-from sensorlake.functions.rules import SensorRules
+from sensorlake.functions.rules import SensorRule, SensorRules
 from sensorlake.operators import ingest
 from sensorlake.schemas import LOG_SCHEMA
 
@@ -167,3 +168,18 @@ def test_text_fields_take_strings_and_numbers_only(spark):
     assert rows[3]["sensor_source"] == "{not json"
     assert rows[4]["unit"] is None
     assert rows[5]["sensor_source"] == "12"
+
+
+def test_code_generated_for_parsing_is_short_enough_to_be_compiled(spark, capsys):
+    """The JVM never compiles methods beyond 8,000 bytes, and interpreted parsing takes several times as long."""
+    log = spark.createDataFrame([], LOG_SCHEMA)
+    old = SensorRules([SensorRule(name, "C", -40.0, 85.0, 0.0, 35.0) for name in ("temperature", "humidity", "pressure")])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for rows in (ingest.curate(log, old), ingest.quarantine_rows(log, old)):
+            rows.explain("codegen")
+            sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+            assert sizes and max(map(int, sizes)) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
