@@ -174,10 +174,11 @@ def test_code_generated_for_parsing_is_short_enough_to_be_compiled(spark, capsys
     """The JVM never compiles methods beyond 8,000 bytes, and interpreted parsing takes several times as long."""
     log = spark.createDataFrame([], LOG_SCHEMA)
     old = SensorRules([SensorRule(name, "C", -40.0, 85.0, 0.0, 35.0) for name in ("temperature", "humidity", "pressure")])
+    new = SensorRules([*old.rules, SensorRule("temp", "C", -40.0, 85.0, None, 35.0)])
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        for rows in (ingest.curate(log, old), ingest.quarantine_rows(log, old)):
+        for rows in (ingest.curate(log, old), ingest.quarantine_rows(log, old), ingest.changed_outcomes(log, old, new)):
             rows.explain("codegen")
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
             assert sizes and max(map(int, sizes)) < 8000
