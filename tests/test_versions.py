@@ -112,6 +112,16 @@ def test_chains_join_in_any_order(spark):
     assert sorted(r.row.offset for r in again) == [400]
 
 
+def test_deliveries_are_remembered_by_half_digests(spark):
+    one = Inputs(spark, data_dir("sf0.001")).curated().limit(1).cache()
+    chains = delivery_chains(one, spark.createDataFrame([], RECENT), "1 hour").collect()
+    assert [len(c.payload) for c in chains] == [16]
+    assert not {"domain", "year", "month", "day"} & set(chains[0].row.asDict())
+    # What was kept with whole digests still counts.
+    whole = one.select(F.unhex(F.sha2("raw_json", 256)).alias("payload"), *[F.unix_micros("ingestion_time").alias(c) for c in ("first", "last")])
+    assert delivery_chains(one, whole, "1 hour").where("not known").count() == 0
+
+
 def test_published_version_is_not_written_again(spark, scratch):
     versions = Versions(spark, scratch)
     zone = FirstDeliveries(versions, "1 hour")
