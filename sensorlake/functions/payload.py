@@ -10,6 +10,9 @@ apart from number ``12.5`` and an absent field apart from JSON ``null``.
 Payloads that fail only because of bare ``NaN`` tokens are parsed a second
 time with each such token replaced by a stand-in number, which is mapped back
 to NaN when fields are read.
+
+Most payloads are flat objects that hold every wanted field in its own JSON type.  Those are
+read by one regular expression (``attach_flat``), in a fraction of the time a Variant takes.
 """
 
 from __future__ import annotations
@@ -31,6 +34,20 @@ NAN_TOKEN_PATTERN = (
 # The exact double that stands in for a NaN token during the second parse.
 NAN_STAND_IN = -1.2345678901234567e-300
 
+_SPACE = r"[ \t\n\r]*+"
+# Characters of a string without escapes.  Excluded ones are listed singly, which Java looks up at once.
+_PLAIN = r'[^"\\' + "".join(f"\\x{code:02x}" for code in range(32)) + "]*+"
+_STRING = f'"{_PLAIN}"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+"
+# What a field of a Spark type looks like in a flat object.  Text keeps its opening quote, so that it
+# is never empty.  A negative zero and integers that may not fit are left to the Variant.
+FLAT_VALUES = {
+    "string": f'("{_PLAIN})"',
+    "double": rf"((?!-[0.]++[^0-9]){_NUMBER})",
+    "bigint": r"(0|-?+[1-9][0-9]{0,17}+)(?![0-9.eE])",
+    "boolean": r"(true|false)",
+}
+
 NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -63,6 +80,38 @@ def attach_payload(df: DataFrame, text_column: str, *, allow_nan: bool = True) -
     return with_evaluated(staged, {"_payload": payload}, keep=[*df.columns, "_nan_patched"])
 
 
+def flat_object_pattern(types: dict[str, str]) -> str:
+    """Matches strict JSON objects without nesting or escapes whose fields ``types`` have their types.
+
+    Group n is the last value of the nth field, as the last of repeated keys counts.
+    """
+    typed = [f'"{name}"{_SPACE}:{_SPACE}{FLAT_VALUES[kind]}' for name, kind in types.items()]
+    other = f'(?!"(?:{"|".join(types)})"){_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|{_NUMBER}|true|false|null)'
+    pair = f"(?:{'|'.join([*typed, other])}){_SPACE}"
+    return rf'\A{_SPACE}\{{{_SPACE}(?:{pair}(?:,{_SPACE}(?=")|(?=\}})))*+\}}{_SPACE}\z'
+
+
+def attach_flat(df: DataFrame, text_column: str, types: dict[str, str]) -> DataFrame:
+    """Add ``_flat`` to ``df``: the fields ``types`` (name to Spark type) of a flat object as texts.
+
+    It is null for every other payload, valid or not, and where a field is missing or of
+    another type; these need ``attach_payload``.  ``flat_field`` reads the fields.
+    """
+    # No payload can know the marker, so only a match begins with it.
+    marker, text = uuid.uuid4().hex, F.col(text_column)
+    found = "\x01".join([marker, *(f"${n}" for n in range(1, len(types) + 1))])
+    parts = F.split(F.regexp_replace(text, flat_object_pattern(types), found), "\x01")
+    staged = with_evaluated(df, {"_parts": F.when(F.is_valid_utf8(text), parts)})
+    complete = (F.col("_parts")[0] == marker) & ~F.array_contains("_parts", "")
+    return with_evaluated(staged, {"_flat": F.when(complete, F.col("_parts"))}, keep=df.columns)
+
+
+def flat_field(types: dict[str, str], name: str) -> Column:
+    """The field ``name`` of ``_flat`` in its type; null where ``_flat`` is."""
+    text = F.col("_flat")[list(types).index(name) + 1]
+    return F.substring(text, 2, 2**31 - 1) if types[name] == "string" else text.cast(types[name])
+
+
 def is_object(variant: Column, text: Column) -> Column:
     """True when a parsed payload is a JSON object (false for null input)."""
     trimmed = F.ltrim(text, F.lit(JSON_WHITESPACE))

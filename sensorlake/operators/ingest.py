@@ -38,6 +38,9 @@ REJECT_REASONS = (
     "invalid_time",
 )
 
+# The fields of a reading and their types.
+READING_TYPES = dict(zip(READING_FIELDS, ("string", "double", "string", "bigint", "string", "boolean"), strict=True))
+
 PARSED_COLUMNS = (
     "topic",
     "partition",
@@ -79,24 +82,28 @@ def raw_rows(log: DataFrame) -> DataFrame:
 def parsed_messages(log: DataFrame) -> DataFrame:
     """Envelope plus the six typed reading fields, ``event_time`` and ``malformed``."""
     env = decode_envelope(log)
-    staged = P.attach_payload(env, "raw_json")
-    obj = P.is_object(F.col("_payload"), F.col("raw_json"))
+    # Only payloads that are not plain readings are parsed into a Variant.
+    flat = P.attach_flat(env, "raw_json", READING_TYPES)
+    rest = flat.withColumn("_rest", F.when(F.col("_flat").isNull(), F.col("raw_json")))
+    staged = P.attach_payload(rest, "_rest")
+    obj = P.is_object(F.col("_payload"), F.col("_rest"))
     # Each field and its JSON type are read once.  Repeated in the expressions below, they would
     # make the generated code too long for the JVM to compile, and parsing several times slower.
     values = {f"_{name}": F.when(obj, P.field(F.col("_payload"), name)) for name in READING_FIELDS}
-    split = with_evaluated(staged, {"malformed": ~obj} | values, keep=[*env.columns, "_nan_patched"])
+    malformed = F.col("_flat").isNull() & ~obj
+    split = with_evaluated(staged, {"malformed": malformed} | values, keep=[*env.columns, "_flat", "_nan_patched"])
     typed = with_evaluated(split, {f"{name}_type": P.json_type(F.col(name)) for name in values})
     sensor, value, unit, timestamp, source, anomaly = ((F.col(name), F.col(f"{name}_type")) for name in values)
     patched = F.col("_nan_patched")
     fields = with_evaluated(
         typed,
         {
-            "sensor_type": P.as_text(*sensor, patched),
-            "value": P.as_number(*value, patched),
-            "unit": P.as_text(*unit, patched),
-            "event_timestamp_ms": P.as_integer(*timestamp),
-            "sensor_source": P.as_text(*source, patched),
-            "producer_anomaly": P.as_boolean(*anomaly),
+            "sensor_type": F.coalesce(P.flat_field(READING_TYPES, "sensor"), P.as_text(*sensor, patched)),
+            "value": F.coalesce(P.flat_field(READING_TYPES, "value"), P.as_number(*value, patched)),
+            "unit": F.coalesce(P.flat_field(READING_TYPES, "unit"), P.as_text(*unit, patched)),
+            "event_timestamp_ms": F.coalesce(P.flat_field(READING_TYPES, "timestamp"), P.as_integer(*timestamp)),
+            "sensor_source": F.coalesce(P.flat_field(READING_TYPES, "source"), P.as_text(*source, patched)),
+            "producer_anomaly": F.coalesce(P.flat_field(READING_TYPES, "anomaly"), P.as_boolean(*anomaly)),
         },
         keep=[*env.columns, "malformed"],
     )

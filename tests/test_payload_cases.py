@@ -8,6 +8,7 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorlake.functions.rules import SensorRule, SensorRules
 from sensorlake.operators import ingest
@@ -184,3 +185,22 @@ def test_code_generated_for_parsing_is_short_enough_to_be_compiled(spark, capsys
             assert sizes and max(map(int, sizes)) < 8000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_plain_readings_give_what_a_full_parse_gives(spark, monkeypatch):
+    """Flat objects are read without a Variant; whatever else comes must not pass for one."""
+    repeated = '{"value":2,"value":1.5,"sensor":"humidity",' + BASE[1:]
+    plain = [BASE, repeated, _reading(note='"{"', more="null"), _reading(value="1e3"), _reading(value="-0.05"), f" {BASE} \n"]
+    others = [
+        _reading(value="-0.0"), _reading(value="01"), _reading(value="1."), _reading(value="NaN"), _reading(value='"1"'),
+        _reading(timestamp="9999999999999999999"), _reading(timestamp="5.0"), _reading(timestamp="-0"), _reading(timestamp="1e3"),
+        _reading(source='"a\tb"'), _reading(source='"a\\tb"'), _reading(source="5"), _reading(source="null"), _reading(note="[1]"),
+        BASE[:-1] + ',"value":"x"}', BASE[:-1] + ",}", "{," + BASE[1:], BASE + BASE, BASE + "}", BASE.replace(",", ";"), "{}", "", None, "\x01" * 7,
+        BASE.encode().replace(b"site", b"\xff"),
+    ]
+    log = _log(spark, plain + others)
+    flat = ingest.P.attach_flat(ingest.decode_envelope(log), "raw_json", ingest.READING_TYPES)
+    assert sorted(r.offset for r in flat.where("_flat is not null").collect()) == list(range(len(plain)))
+    got = ingest.parsed_messages(log).orderBy("offset").collect()
+    monkeypatch.setattr(ingest.P, "attach_flat", lambda df, *_: df.withColumn("_flat", F.lit(None).cast("array<string>")))
+    assert list(map(repr, got)) == list(map(repr, ingest.parsed_messages(log).orderBy("offset").collect()))
