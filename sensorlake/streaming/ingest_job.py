@@ -11,6 +11,8 @@ suits scheduled runs and tests.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,22 @@ class LakeLayout:
         return f"{self.root}/{zone}"
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Streams that first start in this block keep their state in no more parts than the cluster has cores.
+
+    Open windows are few, however many messages fill them, but each part of the state writes
+    files of its own in every micro-batch.  A stream keeps the number that it first started with.
+    """
+    name = "spark.sql.shuffle.partitions"
+    parts = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(parts), spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, parts)
+
+
 @dataclass
 class IngestJob:
     spark: SparkSession
@@ -70,7 +88,8 @@ class IngestJob:
                 writer = Z.parquet_sink(
                     self._stream(zone), self.layout.sink(zone), trigger=self.trigger, available_now=available_now
                 )
-                self.queries.append(writer.start())
+                with small_state(self.spark):
+                    self.queries.append(writer.start())
         except Exception:
             self.stop()
             raise
