@@ -7,6 +7,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.session import reliable_checkpoint
 from sensorlake.sources.log import LogSource
 from sensorlake.streaming.zones import ZoneSink
 
@@ -42,26 +43,38 @@ def before_offsets(log: DataFrame, offsets: str) -> DataFrame:
     return log.join(F.broadcast(ends), ["topic", "partition"]).where("offset < next_offset").select(*log.columns)
 
 
-def processed_messages(spark: SparkSession, source: LogSource, sink: ZoneSink) -> DataFrame:
-    """The log messages that the zone's stream has finished with, whether or not they gave a row."""
-    batch, log = finished_batch(spark, sink), source.read(spark)
+def message_counts(log: DataFrame, *more: str) -> DataFrame:
+    return log.groupBy("topic", "partition", *more).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def processed_counts(spark: SparkSession, source: LogSource, sink: ZoneSink, counts: DataFrame) -> DataFrame:
+    """Per log partition the messages that the zone's stream has finished with, whether or not they gave a row.
+
+    ``counts`` has the messages of each log partition, for a log in files by ``_file``.
+    """
+    batch = finished_batch(spark, sink)
     if batch < 0:
-        return log.where(F.lit(False))
+        return counts.where(F.lit(False))
     if source.kafka_options:
         lines = spark.read.option("wholetext", True).text(f"{sink.checkpoint}/offsets/{batch}").first()[0].splitlines()
-        return before_offsets(log, lines[-1])
+        return message_counts(before_offsets(source.read(spark), lines[-1]))
     read = spark.read.text(f"{sink.checkpoint}/sources/0").select(F.from_json("value", "path string, batchId long").alias("file"))
     finished = read.where(F.col("file.batchId") <= batch).select(_plain(F.col("file.path")).alias("_file")).distinct()
-    return log.withColumn("_file", _plain(F.col("_metadata.file_path"))).join(finished, "_file", "left_semi").drop("_file")
+    return counts.join(finished, "_file", "left_semi")
 
 
 def zone_backlog(spark: SparkSession, source: LogSource, sinks: list[ZoneSink]) -> DataFrame:
     """Per zone and log partition: messages on the log, those its stream is done with, and the rest."""
-    key = ["topic", "partition"]
-    total = source.read(spark).groupBy(*key).agg(F.count(F.lit(1)).alias("log_messages"))
+    key, log = ["topic", "partition"], source.read(spark)
+    if source.kafka_options:
+        counts = message_counts(log)
+    else:
+        # A stream takes in whole files, so the log is counted by file, once for all zones.
+        counts = reliable_checkpoint(message_counts(log.withColumn("_file", _plain(F.col("_metadata.file_path"))), "_file"))
+    total = counts.groupBy(*key).agg(F.sum("messages").alias("log_messages"))
     backlog = None
     for sink in sinks:
-        done = processed_messages(spark, source, sink).groupBy(*key).agg(F.count(F.lit(1)).alias("done"))
+        done = processed_counts(spark, source, sink, counts).groupBy(*key).agg(F.sum("messages").alias("done"))
         processed = F.coalesce("done", F.lit(0))
         rows = total.join(done, key, "left").select(
             F.lit(sink.name).alias("zone"), *key, "log_messages",

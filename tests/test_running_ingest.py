@@ -16,7 +16,7 @@ from sensorlake.plans.zones import zone_identity_report
 from sensorlake.sources.lake import read_raw
 from sensorlake.sources.log import LogSource
 from sensorlake.streaming.follow import NewMessages
-from sensorlake.streaming.progress import before_offsets
+from sensorlake.streaming.progress import before_offsets, zone_backlog
 from tests.conftest import data_dir
 
 
@@ -46,6 +46,15 @@ def test_backlog_of_a_run_that_stopped_early(spark, scratch):
     assert {r.duplicates for r in zone_identity_report(spark, f"{scratch}/lake").collect()} == {0}
 
 
+def test_backlog_counts_the_log_once_for_all_zones(spark, scratch):
+    folder = data_dir("sf0.001")
+    layout, source = lake.run_ingest(spark, folder, ("raw", "curated"), scratch), Inputs(spark, folder).log_source
+    backlog = zone_backlog(spark, source, [layout.sink("raw"), layout.sink("curated")])
+    # The log's messages were counted before; what is left to read are the notes of each stream.
+    assert "FileScan parquet" not in backlog._jdf.queryExecution().toString()
+    assert sum(r.processed_messages for r in backlog.collect()) == 2 * source.read(spark).count()
+
+
 def test_backlog_before_kafka_offsets(spark):
     rows = before_offsets(Inputs(spark, data_dir("odd")).log(), '{"sensor-events": {"0": 0, "1": 30}}').select("partition", "offset").collect()
     assert rows and all(r.partition == 1 and r.offset < 30 for r in rows)
