@@ -47,6 +47,15 @@ def test_layout(html):
     assert page_text(html) == PAGES[html]
 
 
+@pytest.mark.parametrize("first", ["<td>Oslo", "<td rowspan=2>Oslo"])
+def test_values_stay_under_their_headings(first):
+    head = "<table><tr><th>City" + "".join(f"<th>a long heading {i}" for i in range(12))
+    rows = f"<tr>{first}{'<td>' * 11}<td>5<tr>" + ("" if "rowspan" in first else "<td>Rome") + "<td>" * 11 + "<td>7"
+    lines = page_text(f"{head}{rows}</table>").split("\n")
+    assert [line.split("|")[12].strip() for line in lines] == ["a long heading 11", "5", "7"]
+    assert len({line.rindex("|") for line in lines}) == 1
+
+
 def test_deep_and_broken_pages():
     assert page_text("<div>" * 5000 + "deep" + "</div>" * 5000 + "end").split() == ["deep", "end"]
     assert page_text("<table><td>" * 300 + "x").split("|")[0].strip() == "x"
