@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,12 +214,20 @@ def compact_zones(spark: SparkSession, root: str, target_size: int = DEFAULT_TAR
 
     Returns ``zone, rows, files_before, files_after``: the rows a reader finds afterwards and
     the data files it uses before and after.  The ingest may go on at any time.
+
+    The zones are merged side by side, so that one's tasks run while another lists or commits files.
     """
-    layout, counts = LakeLayout(root), []
-    for zone, schema in (("raw", RAW_SCHEMA), ("curated", CURATED_SCHEMA), ("consumption", CONSUMPTION_SCHEMA)):
-        files = MergedFiles(spark, layout.path(zone), schema)
+    layout, schemas = LakeLayout(root), {"raw": RAW_SCHEMA, "curated": CURATED_SCHEMA, "consumption": CONSUMPTION_SCHEMA}
+
+    def merged(zone: str) -> tuple[str, int, int, int]:
+        files = MergedFiles(spark, layout.path(zone), schemas[zone])
         before, after = files.merge(layout.sink(zone).partitions, target_size)
-        counts.append((zone, files.read().count(), before, after))
+        return zone, files.read().count(), before, after
+
+    with ThreadPoolExecutor(len(schemas)) as pool:
+        # Each thread needs job properties of its own.
+        running = [pool.submit(inheritable_thread_target(spark)(merged), zone) for zone in schemas]
+        counts = [zone.result() for zone in running]
     return spark.createDataFrame(counts, "zone string, rows bigint, files_before bigint, files_after bigint")
 
 

@@ -24,6 +24,8 @@ from sensorlake.sources.paths import path_exists
 from sensorlake.streaming.versions import Versions
 
 DEFAULT_TARGET_SIZE = 128 * 1024 * 1024
+# Bytes of files that one task merges, so that it can sort their rows in memory.
+TASK_SIZE = 32 * 1024 * 1024
 
 # One version's merged files of one partition folder.
 CHUNK = StructType().add("folder", StringType()).add("version", LongType()).add("files", LongType()).add("bytes", LongType())
@@ -105,7 +107,9 @@ class MergedFiles:
         version = versions.newest() + 1
         folder = f"{self.path}/_merged/rows/version={version}"
         wide = [(*(f[p] for p in partitions), _needed(size, target_size)) for f, _, size in sizes if size > target_size]
-        tasks = max(_needed(sum(size for _, _, size in sizes), target_size), self.spark.sparkContext.defaultParallelism)
+        # Several tasks per core, as folders differ in size.
+        total, cores = sum(size for _, _, size in sizes), self.spark.sparkContext.defaultParallelism
+        tasks = max(_needed(total, min(target_size, TASK_SIZE)), 3 * cores)
         self._spread(rows, partitions, wide, tasks).write.mode("overwrite").partitionBy(*partitions).parquet(folder)
         written = self._files(folder, partitions).groupBy("folder").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
         chunks = [*kept, *(Row(folder=c.folder, version=version, files=c.files, bytes=c.bytes) for c in written.collect())]

@@ -6,7 +6,7 @@ from sensorlake.errors import InvalidParameterError
 from sensorlake.plans import lake
 from sensorlake.plans.inputs import Inputs
 from sensorlake.plans.zones import read_zone_by_name, write_raw_zone
-from sensorlake.schemas import CONSUMPTION_PARTITIONS, CONSUMPTION_SCHEMA, RAW_PARTITIONS, RAW_SCHEMA
+from sensorlake.schemas import CONSUMPTION_PARTITIONS, CONSUMPTION_SCHEMA, CURATED_SCHEMA, RAW_PARTITIONS, RAW_SCHEMA
 from sensorlake.sources.merged import MergedFiles
 from sensorlake.streaming.versions import Versions
 from tests.conftest import data_dir
@@ -53,6 +53,17 @@ def test_zones_keep_their_rows_while_files_are_merged(spark, scratch, monkeypatc
     assert later == contents(spark, plain)
 
 
+def test_a_zone_that_cannot_be_merged_does_not_hold_up_the_others(spark, scratch):
+    folder, show = data_dir("sf0.001"), in_steps(spark, f"{scratch}/log", 2)
+    lake.run_ingest(spark, folder, ZONES[1:], f"{scratch}/lake", show(0, 1))
+    streamed = sorted(map(str, read_zone_by_name(spark, f"{scratch}/lake/curated", "curated").collect()))
+    with pytest.raises(InvalidParameterError):
+        lake.compact_zones(spark, f"{scratch}/lake")
+    curated = MergedFiles(spark, f"{scratch}/lake/curated", CURATED_SCHEMA)
+    assert curated.state().chunks
+    assert sorted(map(str, curated.read().collect())) == streamed
+
+
 def test_folders_above_the_target_size_keep_several_files(spark, scratch):
     folder, show = data_dir("sf0.001"), in_steps(spark, f"{scratch}/log", 3)
     lake.run_ingest(spark, folder, ("consumption",), scratch, show(0, 1, 2))
