@@ -36,7 +36,8 @@ NAN_STAND_IN = -1.2345678901234567e-300
 
 _SPACE = r"[ \t\n\r]*+"
 # Characters of a string without escapes.  Excluded ones are listed singly, which Java looks up at once.
-_PLAIN = r'[^"\\' + "".join(f"\\x{code:02x}" for code in range(32)) + "]*+"
+# Java reads them quicker without a possessive quantifier, and a quote must follow anyway.
+_PLAIN = r'[^"\\' + "".join(f"\\x{code:02x}" for code in range(32)) + "]*"
 _STRING = f'"{_PLAIN}"'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+"
 # What a field of a Spark type looks like in a flat object.  Text keeps its opening quote, so that it
@@ -83,12 +84,16 @@ def attach_payload(df: DataFrame, text_column: str, *, allow_nan: bool = True) -
 def flat_object_pattern(types: dict[str, str]) -> str:
     """Matches strict JSON objects without nesting or escapes whose fields ``types`` have their types.
 
-    Group n is the last value of the nth field, as the last of repeated keys counts.
+    Objects that begin with the fields in the order of ``types``, each once, are matched quickest.
+    Group n is then the value of the nth field.  In others that is group n + len(types), with the
+    last value, as the last of repeated keys counts.
     """
     typed = [f'"{name}"{_SPACE}:{_SPACE}{FLAT_VALUES[kind]}' for name, kind in types.items()]
     other = f'(?!"(?:{"|".join(types)})"){_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|{_NUMBER}|true|false|null)'
+    in_order = rf"{f'{_SPACE},{_SPACE}'.join(typed)}{_SPACE}(?:,{_SPACE}{other}{_SPACE})*+(?=\}})"
     pair = f"(?:{'|'.join([*typed, other])}){_SPACE}"
-    return rf'\A{_SPACE}\{{{_SPACE}(?:{pair}(?:,{_SPACE}(?=")|(?=\}})))*+\}}{_SPACE}\z'
+    any_order = rf'(?:{pair}(?:,{_SPACE}(?=")|(?=\}})))*+'
+    return rf"\A{_SPACE}\{{{_SPACE}(?:{in_order}|{any_order})\}}{_SPACE}\z"
 
 
 def attach_flat(df: DataFrame, text_column: str, types: dict[str, str]) -> DataFrame:
@@ -99,7 +104,7 @@ def attach_flat(df: DataFrame, text_column: str, types: dict[str, str]) -> DataF
     """
     # No payload can know the marker, so only a match begins with it.
     marker, text = uuid.uuid4().hex, F.col(text_column)
-    found = "\x01".join([marker, *(f"${n}" for n in range(1, len(types) + 1))])
+    found = "\x01".join([marker, *(f"${n}${n + len(types)}" for n in range(1, len(types) + 1))])
     parts = F.split(F.regexp_replace(text, flat_object_pattern(types), found), "\x01")
     staged = with_evaluated(df, {"_parts": F.when(F.is_valid_utf8(text), parts)})
     complete = (F.col("_parts")[0] == marker) & ~F.array_contains("_parts", "")

@@ -190,7 +190,8 @@ def test_code_generated_for_parsing_is_short_enough_to_be_compiled(spark, capsys
 def test_plain_readings_give_what_a_full_parse_gives(spark, monkeypatch):
     """Flat objects are read without a Variant; whatever else comes must not pass for one."""
     repeated = '{"value":2,"value":1.5,"sensor":"humidity",' + BASE[1:]
-    plain = [BASE, repeated, _reading(note='"{"', more="null"), _reading(value="1e3"), _reading(value="-0.05"), f" {BASE} \n"]
+    reversed_fields = "{" + ",".join(reversed(BASE[1:-1].split(","))) + "}"
+    plain = [BASE, repeated, reversed_fields, BASE[:-1] + ',"more":"","value":1.5}', BASE.replace(',"unit"', ',"more":1,"unit"'), _reading(note='"{"', more="null"), _reading(value="1e3"), _reading(value="-0.05"), f" {BASE} \n"]
     others = [
         _reading(value="-0.0"), _reading(value="01"), _reading(value="1."), _reading(value="NaN"), _reading(value='"1"'),
         _reading(timestamp="9999999999999999999"), _reading(timestamp="5.0"), _reading(timestamp="-0"), _reading(timestamp="1e3"),
